@@ -55,16 +55,20 @@ def histogram_equal_width(df: DataFrame, col: str, bins: int = 100) -> DataFrame
     vals = df.select(x.alias("x")).where(F.col("x").isNotNull())
     stats = vals.agg(F.min("x").alias("a"), F.max("x").alias("b"), F.count(F.lit(1)).alias("n"))
     widen = F.col("a") == F.col("b")
+    half = F.lit(0.5).cast("decimal(24,10)")
     bounds = stats.select(
-        F.when(widen, F.col("a") - F.lit(0.5)).otherwise(F.col("a")).alias("lo"),
-        F.when(widen, F.col("b") + F.lit(0.5)).otherwise(F.col("b")).alias("hi"),
+        F.when(widen, F.col("a") - half).otherwise(F.col("a")).cast("decimal(24,10)").alias("lo"),
+        F.when(widen, F.col("b") + half).otherwise(F.col("b")).cast("decimal(24,10)").alias("hi"),
         "n",
     )
     lo = bounds.select("lo").scalar()
     hi = bounds.select("hi").scalar()
     n = bounds.select("n").scalar()
-    idx = F.least((F.lit(bins) * (F.col("x") - lo)).cast("decimal(38,10)") // (hi - lo), F.lit(bins - 1))
-    counts = vals.groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n_in_bin"))
+    scaled = vals.select(
+        (F.lit(bins) * (F.col("x") - lo)).alias("_num"), (hi - lo).alias("_den")
+    )
+    idx = F.least(F.expr("_num div _den"), F.lit(bins - 1))
+    counts = scaled.groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n_in_bin"))
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     width = (hi - lo).cast("double") / F.lit(float(bins))
     lower = lo.cast("double") + F.col("bin") * width
@@ -99,10 +103,12 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, cut: float = 3.0)
         "mn",
         "mx",
     )
-    n = stats.select("n").scalar()
-    h = stats.select("h").scalar()
-    lo = stats.select(F.col("mn") - F.lit(cut) * F.col("h")).scalar()
-    hi = stats.select(F.col("mx") + F.lit(cut) * F.col("h")).scalar()
+    row = stats.first()
+    if not row["n"] or row["h"] is None or not row["h"] > 0:
+        return df.sparkSession.createDataFrame([], "point int, x double, density double")
+    n, h = F.lit(float(row["n"])), F.lit(float(row["h"]))
+    lo = F.lit(row["mn"] - cut * row["h"])
+    hi = F.lit(row["mx"] + cut * row["h"])
     step = (hi - lo) / F.lit(float(points - 1))
     counted = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
     grid = F.sequence(F.lit(0), F.lit(points - 1))
@@ -111,8 +117,7 @@ def kernel_density(df: DataFrame, col: str, points: int = 200, cut: float = 3.0)
         lambda i: F.col("c") * F.exp(-F.pow((lo + i * step - F.col("v")) / h, 2) / F.lit(2.0)),
     )
     summed = (
-        counted.where(h > 0)
-        .select(F.posexplode(contrib).alias("point", "k"))
+        counted.select(F.posexplode(contrib).alias("point", "k"))
         .groupBy("point")
         .agg(F.sum("k").alias("k"))
     )
@@ -151,45 +156,38 @@ def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5) -> DataFram
     """Per column: interpolated quartiles, whiskers at the most extreme values
     within ``whis`` IQR of the box, and the count of values beyond them.
 
-    Pass 1 is one aggregate of exact percentiles; pass 2 one aggregate of
-    conditional min/max/count using pass 1's values as scalar subqueries.
+    Columns are unpivoted to ``(column_name, v)``.  Pass 1 aggregates exact
+    percentiles per column; its result (one row per column, a proven bound)
+    is broadcast back to the long rows for pass 2's conditional min, max and
+    count.
     """
-    qs = df.agg(
-        *[F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c in cols]
-    )
-    parts = []
-    for c in cols:
-        q1 = qs.select(F.col(c)[0]).scalar()
-        q3 = qs.select(F.col(c)[2]).scalar()
-        med = qs.select(F.col(c)[1]).scalar()
-        x = F.col(c).cast("double")
-        low_fence = q1 - F.lit(whis) * (q3 - q1)
-        high_fence = q3 + F.lit(whis) * (q3 - q1)
-        parts.append((c, q1, med, q3, x, low_fence, high_fence))
-    aggs = []
-    for c, q1, med, q3, x, lf, hf in parts:
-        aggs += [
-            F.min(F.when(x >= lf, x)).alias(f"{c}__wl"),
-            F.max(F.when(x <= hf, x)).alias(f"{c}__wh"),
-        ]
-    whiskers = df.agg(*aggs)
-    out_aggs = []
-    for c, q1, med, q3, x, lf, hf in parts:
-        wl = whiskers.select(f"{c}__wl").scalar()
-        wh = whiskers.select(f"{c}__wh").scalar()
-        out_aggs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                q1.alias("q1"),
-                med.alias("median"),
-                q3.alias("q3"),
-                wl.alias("whisker_low"),
-                wh.alias("whisker_high"),
-                F.count_if((x < wl) | (x > wh)).alias("outliers"),
-            ).alias(c)
-        )
-    wide = df.agg(*out_aggs)
-    return wide.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("b")).select("b.*")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
+    long = df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("v").isNotNull())
+    quartiles = long.groupBy("column_name").agg(
+        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
+    ).select(
+        "column_name",
+        F.col("q")[0].alias("q1"),
+        F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("q3"),
+    )
+    iqr = F.col("q3") - F.col("q1")
+    fenced = long.join(F.broadcast(quartiles), "column_name").withColumns(
+        {"_lf": F.col("q1") - F.lit(whis) * iqr, "_hf": F.col("q3") + F.lit(whis) * iqr}
+    )
+    whiskers = fenced.groupBy("column_name", "q1", "median", "q3").agg(
+        F.min(F.when(F.col("v") >= F.col("_lf"), F.col("v"))).alias("whisker_low"),
+        F.max(F.when(F.col("v") <= F.col("_hf"), F.col("v"))).alias("whisker_high"),
+    )
+    counted = fenced.join(F.broadcast(whiskers.select("column_name", "whisker_low", "whisker_high")), "column_name")
+    outliers = counted.groupBy("column_name").agg(
+        F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high"))).alias("outliers")
+    )
+    out = quartiles.join(whiskers.select("column_name", "whisker_low", "whisker_high"), "column_name", "left")
+    return out.join(outliers, "column_name", "left").select(
+        "column_name", "q1", "median", "q3", "whisker_low", "whisker_high",
+        F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),
+    )
 
 
 def scatter_points(df: DataFrame, xs: Sequence[str], y: str) -> DataFrame:

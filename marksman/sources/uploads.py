@@ -91,7 +91,8 @@ def split_fields(line: Column, sep: str) -> Column:
     quote-aware pattern.
     """
     plain = F.split(line, sep, -1)
-    quoted = F.split(line, f'{sep}(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    # possessive quantifiers: a line with unbalanced quotes fails fast instead of backtracking
+    quoted = F.split(line, f'{sep}(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)', -1)
     return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
 
 
@@ -103,22 +104,6 @@ def _file_lines(upload_lines: DataFrame, name_part: str) -> DataFrame:
     )
 
 
-def _with_headers(lines: DataFrame, sep: str, max_broadcast_files: int) -> DataFrame:
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name",
-        F.transform(split_fields(F.col("text"), sep), lambda f: F.lower(strip_enclosing_quotes(f))).alias("header"),
-    )
-    data = lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    return data.join(broadcast_if_small(headers, max_broadcast_files), "file_name", "inner").withColumn(
-        "fields", split_fields(F.col("text"), sep)
-    )
-
-
-def _field(name: str) -> Column:
-    idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
-    return F.when(idx > 0, strip_enclosing_quotes(F.try_element_at(F.col("fields"), idx)))
-
-
 def _parse(
     lines: DataFrame,
     sep: str,
@@ -128,14 +113,41 @@ def _parse(
     extra: dict[str, Column],
     max_broadcast_files: int,
 ) -> Parsed:
-    joined = _with_headers(lines, sep, max_broadcast_files)
-    raw = joined.select(
+    """Split data lines, place their fields by their file's header, judge them.
+
+    The fields array is computed on the line side below the header join, and
+    the header is reduced to one row per file holding the position of every
+    target column; the join keeps the optimizer from copying the split into
+    every later column expression.
+    """
+    data = lines.where((F.col("line_no") > 1) & (F.col("text") != "")).select(
         "line_id",
         "file_name",
         "line_no",
         *[c.alias(n) for n, c in extra.items()],
-        (F.size("fields") != F.size("header")).alias("_bad_count"),
-        *[_field(name).alias(name) for name, _ in columns],
+        F.transform(split_fields(F.col("text"), sep), strip_enclosing_quotes).alias("fields"),
+    )
+    header = F.transform(split_fields(F.col("text"), sep), lambda f: F.lower(strip_enclosing_quotes(f)))
+    positions = (
+        lines.where(F.col("line_no") == 1)
+        .select("file_name", header.alias("header"))
+        .select(
+            "file_name",
+            F.size("header").alias("_n_header"),
+            *[F.array_position("header", F.lit(name)).cast("int").alias(f"_pos_{name}") for name, _ in columns],
+        )
+    )
+    joined = data.join(broadcast_if_small(positions, max_broadcast_files), "file_name", "inner")
+    raw = joined.select(
+        "line_id",
+        "file_name",
+        "line_no",
+        *extra,
+        (F.size("fields") != F.col("_n_header")).alias("_bad_count"),
+        *[
+            F.when(F.col(f"_pos_{name}") > 0, F.try_element_at(F.col("fields"), F.col(f"_pos_{name}"))).alias(name)
+            for name, _ in columns
+        ],
     )
     reason = F.when(F.col("_bad_count"), F.lit("field_count"))
     for name, check in valid.items():
@@ -165,7 +177,7 @@ def parse_factor_lines(upload_lines: DataFrame, max_broadcast_files: int = 100_0
         is_missing = F.col(name).isNull() | v.isin(MISSING_TOKENS)
         if kind == "double":
             valid[name] = is_missing | v.rlike(_DECIMAL_TEXT)
-            cast[name] = F.when(~is_missing, v.cast("double"))
+            cast[name] = F.when(~is_missing, v.try_cast("double"))
         else:
             cast[name] = F.when(~is_missing, F.col(name))
     return _parse(lines, ",", FACTOR_COLUMNS, valid, cast, {}, max_broadcast_files)
