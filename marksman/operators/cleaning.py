@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType, StringType
 
@@ -30,18 +30,22 @@ def normalize_text(df: DataFrame, cols: Sequence[str], trim: bool = True) -> Dat
 
 
 def outlier_bounds(df: DataFrame, col: str, k: float = 3.0) -> tuple[Column, Column]:
-    """Scalar subqueries ``mean -/+ k * stddev_pop``, each rounded to 9 places.
+    """``mean -/+ k * stddev_pop``, each rounded to 9 places, from one scalar subquery.
 
     Rounding makes the bounds independent of the order in which partial
     aggregates merge, so a value exactly on a bound is kept on any layout.
+    Both bounds come from a single one-row aggregate, so the input is read
+    once for them.
     """
-    stats = df.agg(
-        F.avg(F.col(col).cast("double")).alias("m"),
-        F.stddev_pop(F.col(col).cast("double")).alias("s"),
-    )
-    lo = stats.select(F.round(F.col("m") - F.lit(k) * F.col("s"), 9)).scalar()
-    hi = stats.select(F.round(F.col("m") + F.lit(k) * F.col("s"), 9)).scalar()
-    return lo, hi
+    x = F.col(col).cast("double")
+    stats = df.agg(F.avg(x).alias("m"), F.stddev_pop(x).alias("s"))
+    bounds = stats.select(
+        F.struct(
+            F.round(F.col("m") - F.lit(k) * F.col("s"), 9).alias("lo"),
+            F.round(F.col("m") + F.lit(k) * F.col("s"), 9).alias("hi"),
+        )
+    ).scalar()
+    return bounds.getField("lo"), bounds.getField("hi")
 
 
 def remove_outliers(df: DataFrame, col: str, k: float = 3.0) -> DataFrame:
@@ -55,16 +59,16 @@ def remove_outliers(df: DataFrame, col: str, k: float = 3.0) -> DataFrame:
 
 def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace nulls by the column mean rounded half up to the column's scale
-    (0 for integers).  A column with no value stays null."""
+    (0 for integers).  A column with no value stays null.  All means come
+    from one aggregate (one scalar subquery)."""
     fields = {f.name: f.dataType for f in df.schema.fields}
-    means = df.agg(*[F.avg(c).alias(c) for c in cols])
-    filled = {}
+    rounded = []
     for c in cols:
         kind = fields[c]
         scale = kind.scale if isinstance(kind, DecimalType) else 0
-        mean = means.select(F.round(F.col(c), scale).cast(kind)).scalar()
-        filled[c] = F.coalesce(F.col(c), mean)
-    return df.withColumns(filled)
+        rounded.append(F.round(F.avg(c), scale).cast(kind).alias(c))
+    means = df.agg(F.struct(*rounded)).scalar()
+    return df.withColumns({c: F.coalesce(F.col(c), means.getField(c)) for c in cols})
 
 
 def fix_values(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
@@ -86,10 +90,16 @@ def encode_ordinal(df: DataFrame, col: str, mapping: Mapping[str, int], out: str
 def encode_ordinal_mean(df: DataFrame, col: str, mapping: Mapping[str, int], out: str | None = None) -> DataFrame:
     """As ``encode_ordinal``, then null codes take the unrounded mean code of the
     coded rows (one term per row)."""
-    target = out or col
-    coded = df.withColumn(target, ordinal_code(col, mapping).cast("double"))
-    mean = coded.agg(F.avg(target)).scalar()
-    return coded.withColumn(target, F.coalesce(F.col(target), mean))
+    return encode_ordinal_means(df, {col: mapping}, {col: out or col})
+
+
+def encode_ordinal_means(df: DataFrame, mappings: Mapping[str, Mapping[str, int]],
+                         outs: Mapping[str, str] | None = None) -> DataFrame:
+    """``encode_ordinal_mean`` for several columns, all means from one aggregate."""
+    outs = {c: (outs or {}).get(c, c) for c in mappings}
+    coded = df.withColumns({outs[c]: ordinal_code(c, m).cast("double") for c, m in mappings.items()})
+    means = coded.agg(F.struct(*[F.avg(outs[c]).alias(outs[c]) for c in mappings])).scalar()
+    return coded.withColumns({t: F.coalesce(F.col(t), means.getField(t)) for t in outs.values()})
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -111,8 +111,7 @@ def income_distance_codes(df: DataFrame) -> DataFrame:
 
 
 def codes_with_mean_fallback(df: DataFrame) -> DataFrame:
-    coded = cleaning.encode_ordinal_mean(df, "family_income", INCOME_CODES)
-    return cleaning.encode_ordinal_mean(coded, "distance_from_home", DISTANCE_CODES)
+    return cleaning.encode_ordinal_means(df, {"family_income": INCOME_CODES, "distance_from_home": DISTANCE_CODES})
 
 
 # --------------------------------------------------------------------------- modelling

@@ -1,9 +1,9 @@
 """Staging of delivered student records.
 
 A delivery repeats whole rows; rows with equal ``record_id`` are copies of one
-record, so every result here counts a record once.  Repeats are removed with
-``dropDuplicates`` (a hash aggregate with map-side partial aggregation, keyed
-by a near-unique id, so no hot key).  Width checks run before the shuffle so
+record, so every result here counts a record once.  Repeats are removed with a
+whole-row ``distinct`` (a hash aggregate with map-side partial aggregation;
+the near-unique ``record_id`` is among the keys, so there is no hot key).  Width checks run before the shuffle so
 rejected rows never travel.
 """
 
@@ -65,13 +65,21 @@ def _too_long(widths: dict[str, int] = TEXT_WIDTHS):
     return cond
 
 
-def stage_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def stage_records(records: DataFrame, keep: list[str] | None = None, by_id: bool = False) -> DataFrame:
     """Accepted records, one row per ``record_id``, as ``student_id`` plus the
-    staging columns and any ``keep`` metadata columns."""
+    staging columns and any ``keep`` metadata columns.
+
+    ``by_id`` removes repeats by ``record_id`` alone; a stream uses it so its
+    deduplication state holds one id per record instead of whole rows.
+    """
     keep = keep or []
-    accepted = records.where(~_too_long()).select("record_id", *STAGING_NAMES, *keep)
-    deduped = accepted.dropDuplicates(["record_id"])
-    return deduped.withColumnRenamed("record_id", "student_id")
+    accepted = records.where(~_too_long()).select(F.col("record_id").alias("student_id"), *STAGING_NAMES, *keep)
+    if by_id:
+        return accepted.dropDuplicates(["student_id"])
+    # copies of a record are equal in every column, so a whole-row distinct keeps
+    # one per record_id; it runs as a hash aggregate, where keeping the first row
+    # per key would need a sort aggregate over all the text columns
+    return accepted.distinct()
 
 
 def staging_table(records: DataFrame) -> DataFrame:

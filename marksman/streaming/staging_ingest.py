@@ -4,7 +4,7 @@ Records arrive in any batching, with repeats in the same or later batches and
 rows arriving long after their exam.  The stream keeps one row per accepted
 ``record_id``:
 
-* ``dropDuplicates(["record_id"])`` keeps every seen id in the state store
+* ``dropDuplicates`` on the record id keeps every seen id in the state store
   (checkpointed with the query), so a repeat is dropped however late it
   comes; no watermark is used because a repeat may arrive at any time.
 * The Parquet file sink commits each micro-batch through its metadata log,
@@ -42,7 +42,7 @@ def start_staging_ingest(
 ) -> list[StreamingQuery]:
     """Start the staging and quarantine streams; returns both queries."""
     typed = conform(stream)
-    staged = rec.stage_records(typed).select("student_id", *rec.STAGING_NAMES)
+    staged = rec.stage_records(typed, by_id=True).select("student_id", *rec.STAGING_NAMES)
     rejected = rec.quarantine(typed)
     queries = []
     for name, df, path in [("staging", staged, staging_path), ("quarantine", rejected, quarantine_path)]:
