@@ -50,7 +50,11 @@ RECORD_METADATA = ["school_code", "exam_date", "loaded_at"]
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read delivered records, conforming the staging columns to their types."""
-    raw = spark.read.parquet(path)
+    return conform_records(spark.read.parquet(path))
+
+
+def conform_records(raw: DataFrame) -> DataFrame:
+    """Delivered records with the staging columns cast to their types."""
     return raw.select(
         F.col("record_id").cast("bigint").alias("record_id"),
         *[F.col(name).cast(kind).alias(name) for name, kind in STAGING_COLUMNS],
