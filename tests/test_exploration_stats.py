@@ -144,3 +144,70 @@ def test_histogram_and_box_plot(spark, parsed):
         high = float(v[v <= q3 + 1.5 * iqr].max())
         box.append((c, q1, q2, q3, low, high, int(((v < low) | (v > high)).sum())))
     assert diff(rows_of_spark(exploration.box_plot_stats(spark, path)), box, rel=1e-9) is None
+
+
+def _text(v) -> str:
+    if isinstance(v, float):
+        return str(int(v)) if v.is_integer() else repr(v)
+    return v
+
+
+def test_density_and_study_hours(spark, parsed):
+    path, _, complete = parsed
+    v = complete["exam_score"].to_numpy(dtype=float)
+    n = len(v)
+    want = []
+    if n > 1 and v.std(ddof=1) > 0:
+        h = v.std(ddof=1) * n ** (-1 / 5)
+        lo, hi = v.min() - 3 * h, v.max() + 3 * h
+        for i in range(200):
+            x = lo + i * (hi - lo) / 199
+            want.append((i, x, float(np.exp(-(((x - v) / h) ** 2) / 2).sum() / (n * h * math.sqrt(2 * math.pi)))))
+    assert diff(rows_of_spark(exploration.exam_score_density(spark, path)), want, rel=1e-7) is None
+    edges = [0, 6, 11, 16, 21, 26, 31, 36, 41, 46]
+    hours = complete["hours_studied"].to_numpy(dtype=float)
+    bins = []
+    for i, (a, b) in enumerate(zip(edges, edges[1:])):
+        inside = (hours >= a) & ((hours <= b) if i == len(edges) - 2 else (hours < b))
+        bins.append((float(a), float(b), int(inside.sum())))
+    assert diff(rows_of_spark(exploration.study_hours_histogram(spark, path)), bins) is None
+
+
+def test_points_bars_and_profile(spark, parsed):
+    path, _, complete = parsed
+    points = []
+    for c in ["hours_studied", "sleep_hours"]:
+        for (x, y), g in complete.groupby([c, "exam_score"]):
+            points.append((c, float(x), float(y), len(g)))
+    assert diff(rows_of_spark(exploration.scatter_points(spark, path)), points) is None
+    bars = [(float(t), float(g["hours_studied"].mean())) for t, g in complete.groupby("tutoring_sessions")]
+    assert diff(rows_of_spark(exploration.tutoring_hours_bars(spark, path)), bars, ordered=True) is None
+    ordered = complete.sort_values("line_id").reset_index(drop=True)
+    ordered["bucket"] = ordered.index // 1000
+    profile = [(int(b), len(g), float(g["exam_score"].min()), float(g["exam_score"].mean()),
+                float(g["exam_score"].max())) for b, g in ordered.groupby("bucket")]
+    assert diff(rows_of_spark(exploration.index_profile(spark, path)), profile) is None
+
+
+def test_countplots_and_fit(spark, parsed):
+    path, _, complete = parsed
+    pairs = [("family_income", "school_type"), ("motivation_level", "parental_involvement"),
+             ("family_income", "learning_disabilities"), ("teacher_quality", "school_type"),
+             ("peer_influence", "motivation_level"), ("hours_studied", "school_type"),
+             ("internet_access", "school_type"), ("tutoring_sessions", "school_type")]
+    want = []
+    for cohort in ["Male", "Female"]:
+        rows = complete[complete["gender"] == cohort]
+        for x, hue in pairs:
+            for (xv, hv), g in rows.groupby([x, hue]):
+                want.append((cohort, x, _text(xv), hue, _text(hv), len(g)))
+    assert diff(rows_of_spark(exploration.cohort_countplots(spark, path)), want) is None
+    design = ["hours_studied", "attendance", "sleep_hours", "previous_scores", "tutoring_sessions",
+              "physical_activity"]
+    a = np.column_stack([np.ones(len(complete)), complete[design].to_numpy(dtype=float)])
+    if len(complete) >= 7 and np.linalg.matrix_rank(a) == 7:
+        coef = np.linalg.lstsq(a, complete["exam_score"].to_numpy(dtype=float), rcond=None)[0]
+        fit = list(zip(["intercept", *design], map(float, coef)))
+    else:
+        fit = [(t, None) for t in ["intercept", *design]]
+    assert diff(rows_of_spark(exploration.exam_score_linear_fit(spark, path)), fit, rel=1e-6) is None
