@@ -105,6 +105,16 @@ def course_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.parse_course_lines(_upload_lines(spark, tables_dir)).rows
 
 
+def upload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the uploaded factors and course files that were set aside, with
+    the file kind, file name, line number and the reason.  Together with the
+    accepted rows they cover every non-blank data line exactly once."""
+    lines = _upload_lines(spark, tables_dir)
+    factors = uploads.parse_factor_lines(lines).rejected.withColumn("file_kind", F.lit("factors"))
+    courses = uploads.parse_course_lines(lines).rejected.withColumn("file_kind", F.lit("course"))
+    return factors.unionByName(courses).select("line_id", "file_kind", "file_name", "line_no", "reason")
+
+
 def staging_rows_from_factors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Conform parsed factors rows to the staging table: (accepted, rejected).
 

@@ -136,3 +136,21 @@ def test_course_lines_parse_like_line_by_line(spark, data_root, folder):
 
 def test_quote_aware_split():
     assert split_outside_quotes('a,"b,c",d', ",") == ["a", '"b,c"', "d"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_every_data_line_is_accepted_or_set_aside_once(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    accepted = [r[0] for r in exploration.score_csv_ingest(spark, path).select("line_id").collect()]
+    accepted += [r[0] for r in exploration.course_csv_ingest(spark, path).select("line_id").collect()]
+    rejected = exploration.upload_quarantine(spark, path)
+    assert rejected.where("reason IS NULL").count() == 0
+    set_aside = [r[0] for r in rejected.select("line_id").collect()]
+    expected = []
+    for marker in ["/factors-", "/course-"]:
+        for lines in files_of(path, marker).values():
+            for no, line_id, line in lines:
+                text = line[:-1] if line.endswith("\r") else line
+                if no > 1 and text != "":
+                    expected.append(line_id)
+    assert sorted(accepted + set_aside) == sorted(expected)
