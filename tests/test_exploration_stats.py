@@ -211,3 +211,10 @@ def test_countplots_and_fit(spark, parsed):
     else:
         fit = [(t, None) for t in ["intercept", *design]]
     assert diff(rows_of_spark(exploration.exam_score_linear_fit(spark, path)), fit, rel=1e-6) is None
+
+
+def test_table_info_profile(spark, parsed):
+    path, frame, _ = parsed
+    want = [(c, i, "double" if c in NUMERIC else "string", int(frame[c].notna().sum()), len(frame), 20)
+            for i, c in enumerate(FACTOR_NAMES, start=1)]
+    assert diff(rows_of_spark(exploration.table_info_profile(spark, path)), want) is None
