@@ -13,6 +13,7 @@ the tasks.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 from typing import NamedTuple
@@ -20,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marksman.llm.text import WORD, WORD_ANY_CASE, lower_ascii
+from marksman.llm.text import GAP, lower_ascii, words
 
 
 class Rule(NamedTuple):
@@ -99,10 +100,10 @@ _PLAIN = [
     Rule("proprietary", "all rights reserved", 3, 0.5),
 ]
 
-#: Found in every text that holds a phrase or a rule's match: a gap follows "cc".
+#: Every text that holds a rule's match or a phrase has one of these, or "cc" before a gap.
 _TELLING = (
-    r"(?i)licen[cs]e|gpl|gnu|cc0|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]|creative|gfdl|eupl|cddl|odbl|permission|"
-    r"redistribution|public|reserved"
+    "license", "licence", "gpl", "gnu", "cc0", "creative", "gfdl", "eupl", "cddl", "odbl", "permission", "redistribution",
+    "public", "reserved",
 )
 
 
@@ -148,25 +149,25 @@ def _once(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _phrase_places(words: Column) -> Column:
+def _phrase_places(own: Column) -> Column:
     """``array<struct<start, label>>`` of every place where a phrase's words follow each other."""
 
     def places(phrase: str, label: str) -> Column:
         parts = phrase.split(" ")
 
         def stands(at: Column) -> Column:
-            same = F.get(words, at) == parts[0]
+            same = F.get(own, at) == parts[0]
             for k, part in enumerate(parts[1:], 1):
-                same = same & (F.get(words, at + k) == part)
+                same = same & (F.get(own, at + k) == part)
             return same
 
-        found = F.filter(F.sequence(F.lit(0), F.size(words)), stands)
+        found = F.filter(F.sequence(F.lit(0), F.size(own)), stands)
         return F.transform(found, lambda at: F.struct(at.alias("start"), F.lit(label).alias("label")))
 
     return F.concat(*[places(phrase, label) for phrase, label in PHRASES.items()])
 
 
-def _detections(words: Column, gates: Column) -> Column:
+def _detections(own: Column, gates: Column) -> Column:
     """The rules' matches that stand, by start."""
 
     def best_at(at: Column) -> Column:
@@ -180,25 +181,26 @@ def _detections(words: Column, gates: Column) -> Column:
                     rule["label"].alias("label"), rule["score"].alias("score"), at.alias("start"),
                 )
 
-            return F.array_max(F.filter(F.transform(F.try_element_at(gates, F.get(words, at)), match), lambda m: m["n_words"] > 0))
+            return F.array_max(F.filter(F.transform(F.try_element_at(gates, F.get(own, at)), match), lambda m: m["n_words"] > 0))
 
-        return _once(F.array_join(F.slice(words, at + 1, F.lit(_REACH)), " "), tried)
+        return _once(F.array_join(F.slice(own, at + 1, F.lit(_REACH)), " "), tried)
 
     def standing(found: Column) -> Column:
-        def apart(own: Column, i: Column) -> Column:
+        def apart(match: Column, i: Column) -> Column:
             # a match that holds this one starts at most _REACH words, so places, before it
             before = F.slice(found, F.greatest(i - _REACH + 1, F.lit(1)), F.least(i, F.lit(_REACH)))
-            end = own["start"] + own["n_words"]
-            return ~F.exists(before, lambda m: (m["start"] + m["n_words"] >= end) & (m["rank"] >= own["rank"]))
+            end = match["start"] + match["n_words"]
+            return ~F.exists(before, lambda m: (m["start"] + m["n_words"] >= end) & (m["rank"] >= match["rank"]))
 
         return F.filter(found, apart)
 
-    gated = F.filter(F.sequence(F.lit(0), F.size(words)), lambda at: F.map_contains_key(gates, F.coalesce(F.get(words, at), F.lit(""))))
+    gated = F.filter(F.sequence(F.lit(0), F.size(own)), lambda at: F.map_contains_key(gates, F.coalesce(F.get(own, at), F.lit(""))))
     return _once(F.filter(F.transform(gated, best_at), lambda m: m.isNotNull()), standing)
 
 
-def word_count(text: Column) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD_ANY_CASE)).cast("long")
+def _is_telling(text: Column) -> Column:
+    lower = F.lower(text)
+    return functools.reduce(Column.__or__, [lower.contains(x) for x in _TELLING], lower.rlike(f"cc{GAP}"))
 
 
 def license_notices(text: Column, rules: list[Rule] = RULES) -> Column:
@@ -208,13 +210,12 @@ def license_notices(text: Column, rules: list[Rule] = RULES) -> Column:
     * ``detections``: the rules' matches that stand (``start``, ``n_words``,
       ``label``, ``score``).
 
-    Places count words from 0.  Null texts are empty.
+    Places count words from 0.  A null text gives null.
     """
 
-    def scan(words: Column) -> Column:
+    def scan(own: Column) -> Column:
         return _once(_by_gate(rules), lambda gates: F.struct(
-            _phrase_places(words).alias("phrases"), _detections(words, gates).alias("detections")
+            _phrase_places(own).alias("phrases"), _detections(own, gates).alias("detections")
         ))
 
-    words = F.regexp_extract_all(lower_ascii(text), F.lit(WORD), F.lit(0))
-    return F.when(text.rlike(_TELLING), _once(words, scan))
+    return F.when(_is_telling(text), _once(words(lower_ascii(text)), scan))

@@ -15,10 +15,11 @@ from marksman.llm import byte_bpe, personal_data as pii
 from marksman.llm.decontamination import benchmark_passages
 from marksman.llm.exact_dedup import exact_duplicates
 from marksman.llm.language_id import language_of, language_profiles
-from marksman.llm.licenses import license_notices, word_count
+from marksman.llm.licenses import license_notices
 from marksman.llm.line_dedup import drop_repeated_lines
 from marksman.llm.main_text import main_text
 from marksman.llm.simhash import hex_digits, near_duplicates
+from marksman.llm.text import whole_text, words
 from marksman.llm.toxicity import toxicity, train_toxicity
 
 
@@ -42,9 +43,8 @@ def rank_file_path(tokenizer_dir: str | None = None) -> str:
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices of every document."""
-    text = F.col("text")
     scanned = _table(spark, tables_dir, "documents").select(
-        "doc_id", word_count(text).alias("n_words"), license_notices(text).alias("found")
+        "doc_id", F.size(words(whole_text())).cast("long").alias("n_words"), license_notices(F.col("text")).alias("found")
     )
     starts, base = F.col("found.phrases.start"), F.col("found.phrases.label")
     every = F.concat(base, F.col("found.detections.label"))

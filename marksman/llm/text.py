@@ -8,13 +8,10 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A word after A-Z are lower-cased: ASCII letters, digits and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What separates words: every ASCII character but letters and digits.
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
-#: The same words in text whose case is as written, for counting without lower-casing.
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
-#: The same words in lower-cased UTF-8, where every byte beyond ASCII belongs to a word.
+#: Words in lower-cased UTF-8, where every byte beyond ASCII belongs to a word.
 WORD_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 
@@ -28,6 +25,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def words(text: Column) -> Column:
+    """The words of each text, in order: what stands between gaps."""
+    return F.array_remove(F.split(text, f"{GAP}+"), "")
+
+
 def words_of(text: bytes) -> list[bytes]:
     """The words of UTF-8 text, A-Z lower-cased (``bytes.lower`` changes only those)."""
     return WORD_BYTES.findall(text.lower())
