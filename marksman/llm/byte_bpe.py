@@ -22,6 +22,8 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marksman.llm.text import in_slices
+
 #: How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -73,7 +75,7 @@ def encode(text: Column, rank_file: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ordinary = _encoding(rank_file).encode_ordinary
-        for texts in batches:
+        for texts in in_slices(batches):
             yield _lists([
                 np.array([i for piece in safe_pieces(t.as_py() or "") for i in ordinary(piece)], np.int32)
                 for t in texts
@@ -91,7 +93,7 @@ def decode(ids: Column, rank_file: bytes) -> Column:
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         to_bytes = _encoding(rank_file).decode_bytes
-        for lists in batches:
+        for lists in in_slices(batches):
             yield pa.array([to_bytes(x.values.to_numpy().tolist()) if x.is_valid else b"" for x in lists], pa.binary())
 
     return bytes_of(ids)

@@ -1,7 +1,7 @@
 """Find benchmark passages in training documents with suffix arrays.
 
-The training side is sharded as Spark deals it: each Arrow batch of documents is
-a shard with a suffix array of its own, over words.  Every suffix of every
+The training side is sharded as Spark deals it: up to ``SHARD_ROWS`` documents
+are a shard with a suffix array of its own, over words.  Every suffix of every
 benchmark item that starts a window is searched in it by bisection; the range it
 finds gives all places of the window at once, and overlapping places join into
 the longest verbatim passages.  A document lies in one shard, so nothing is
@@ -27,11 +27,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marksman.llm.text import whole_text, words_of
+from marksman.llm.text import in_slices, whole_text, words_of
 
 #: Benchmark text searched in one block.
 BLOCK_BYTES = 16 << 20
 
+#: Documents in a shard, at most.
+SHARD_ROWS = 2_000
+
 _PASSAGE = "struct<item_id:string,start:int,n_words:int>"
 _FOUND = f"struct<n_words:bigint,n_hit:bigint,passages:array<{_PASSAGE}>>"
 _FOUND_ARROW = pa.struct([
@@ -109,11 +112,9 @@ def join_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def search_shard(texts: list[bytes], windows: Windows, before: list[dict | None]) -> list[dict]:
     """What each text holds of the windows' items, added to what was found ``before``."""
     get, gap = windows.word_ids.get, [0]
-    per_text = [words_of(t) for t in texts]
-    n_words = np.array([len(w) for w in per_text])
-    known = itertools.chain.from_iterable(itertools.chain(map(get, w, itertools.repeat(0)), gap) for w in per_text)
-    words = np.zeros(int(n_words.sum()) + len(texts) + windows.window, windows.kind)
-    words[: len(words) - windows.window] = np.fromiter(known, np.int64, len(words) - windows.window)
+    per_text = [np.fromiter(itertools.chain(map(get, words_of(t), itertools.repeat(0)), gap), windows.kind) for t in texts]
+    n_words = np.array([len(w) - 1 for w in per_text])
+    words = np.concatenate([*per_text, np.zeros(windows.window, windows.kind)])
     starts = np.cumsum(n_words + 1) - n_words - 1
 
     places, which = find_windows(words, windows) if len(windows.lengths) else (np.empty(0, int), np.empty(0, int))
@@ -163,7 +164,9 @@ def benchmark_passages(text: Column, items: DataFrame, window: int = 10, block_b
 def _search(windows: Windows):
     @F.arrow_udf(_FOUND)
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, before in batches:
-            yield pa.array(search_shard(texts.to_pylist(), windows, before.to_pylist()), _FOUND_ARROW)
+        for columns in batches:
+            for shard in in_slices([pa.RecordBatch.from_arrays(list(columns), ["text", "before"])], SHARD_ROWS):
+                texts, before = (column.to_pylist() for column in shard.columns)
+                yield pa.array(search_shard(texts, windows, before), _FOUND_ARROW)
 
     return search

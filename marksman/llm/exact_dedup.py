@@ -9,9 +9,9 @@ rests on a hash alone.
   lengths alone, so buckets are split in halves, again and again, before any
   text moves.  The texts are then written once, into the final buckets (the
   files of one shuffle, which Spark rebuilds if an executor is lost).
-* **Copies meet early.**  Each batch of input rows is reduced in place: its
-  equal texts travel as one text with the list of its documents.  A text that
-  fills a third of the table reaches its bucket once per batch.
+* **Copies meet early.**  Every ``REDUCED_ROWS`` input rows are reduced in place:
+  their equal texts travel as one text with the list of its documents.  A text that
+  fills a third of the table reaches its bucket once for each of these.
 * **Groups are never gathered.**  A bucket's table names each group and passes
   the lists on; sizes and largest ids come from an ordinary aggregate.
 """
@@ -26,12 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marksman.llm.text import whole_text
+from marksman.llm.text import in_slices, whole_text
 from marksman.operators.scale import materialize, new_run_dir
 
 #: Distinct text that one bucket's table may hold.
 TABLE_BYTES = 128 << 20
 
+#: Input rows whose equal texts are merged before they travel.
+REDUCED_ROWS = 2_000
+
 #: What one SQL statement says the result is.
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id,
@@ -62,7 +65,7 @@ def bucket_count(sizes: DataFrame, table_bytes: int, least: int) -> int:
 
 
 def _batch_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches, REDUCED_ROWS):
         table: dict[bytes, tuple[int, list[int]]] = {}
         for doc_id, content, bucket in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "content", "bucket"))):
             table.setdefault(content, (bucket, []))[1].append(doc_id)
@@ -79,7 +82,7 @@ def _batch_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _name_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table: dict[bytes, int] = {}
-    for batch in batches:
+    for batch in in_slices(batches):
         named = [
             (bucket << 32) | table.setdefault(content, len(table))
             for bucket, content in zip(batch.column("bucket").to_pylist(), batch.column("content").to_pylist())

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marksman.llm.text import in_slices
+
 #: N-grams in a profile, and their lengths.
 PROFILE_NGRAMS = 400
 NGRAM_LENGTHS = (1, 2, 3)
@@ -97,7 +99,7 @@ def language_of(text: Column, profiles: dict[str, dict[str, int]], size: int = P
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_slices(batches):
             found = []
             for text in texts:
                 own = ranked(count_ngrams([text.as_py() or ""]), size) if profiles else []

@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marksman.llm.text import in_slices
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S
 )
@@ -185,7 +187,7 @@ def main_text(page: Column) -> Column:
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for pages in batches:
+        for pages in in_slices(batches):
             yield pa.array([main_text_of(p.as_py() or "") for p in pages], pa.string())
 
     return extract(page)

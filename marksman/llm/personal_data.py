@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marksman.llm.text import in_slices
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "url", "account")
 
@@ -119,7 +121,7 @@ def personal_data(text: Column) -> Column:
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
     def spans_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        for texts in batches:
+        for texts in in_slices(batches):
             yield pa.array(
                 [
                     [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_personal_data(t.as_py() or "")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,17 @@ GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 
+#: Texts that a task works on at once.
+SLICE_ROWS = 500
+
+
+def in_slices(batches: Iterator, rows: int = SLICE_ROWS) -> Iterator:
+    """Arrow batches or arrays cut to ``rows`` rows, so that what a task derives from them stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def whole_text(name: str = "text") -> Column:
     """The text column, null read as empty."""
     return F.coalesce(F.col(name), F.lit(""))

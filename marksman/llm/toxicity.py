@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marksman.llm.text import in_slices
 from marksman.operators.scale import materialize, new_run_dir
 
 _SENTENCE = re.compile(r"[^.!?\n]*[^.!?\s][^.!?\n]*")
@@ -75,7 +76,7 @@ def _telling_features(rows: DataFrame, limit: int) -> list[str]:
     """Features that toxic documents have more often than chance, by likelihood ratio."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             seen = (Counter(), Counter())
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 seen[toxic].update({f for w in set(_WORD.findall(text.lower())) for f in features_of(w)})
@@ -163,12 +164,12 @@ def toxicity(text: Column, weights: dict[str, float], threshold: float = 0.5) ->
 
     @F.arrow_udf("struct<score:double,sentences:array<struct<start:int,end:int,score:double>>>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        @functools.lru_cache(maxsize=200_000)
+        @functools.lru_cache(maxsize=100_000)
         def evidence(word: str) -> float:
             return sum(weights.get(f, 0.0) for f in features_of(word))
 
         sentence = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
-        for texts in batches:
+        for texts in in_slices(batches):
             found = []
             for text in texts:
                 none_toxic, offending = 0.0, []
