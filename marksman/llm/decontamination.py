@@ -112,9 +112,9 @@ def join_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def search_shard(texts: list[bytes], windows: Windows, before: list[dict | None]) -> list[dict]:
     """What each text holds of the windows' items, added to what was found ``before``."""
     get, gap = windows.word_ids.get, [0]
-    per_text = [np.fromiter(itertools.chain(map(get, words_of(t), itertools.repeat(0)), gap), windows.kind) for t in texts]
+    per_text = [np.fromiter(itertools.chain(map(get, words_of(t), itertools.repeat(0)), gap), np.uint32) for t in texts]
     n_words = np.array([len(w) - 1 for w in per_text])
-    words = np.concatenate([*per_text, np.zeros(windows.window, windows.kind)])
+    words = np.concatenate([*per_text, np.zeros(windows.window, np.uint32)]).astype(windows.kind)
     starts = np.cumsum(n_words + 1) - n_words - 1
 
     places, which = find_windows(words, windows) if len(windows.lengths) else (np.empty(0, int), np.empty(0, int))
