@@ -15,7 +15,13 @@ from marksman.llm.exact_dedup import exact_duplicates
 from marksman.llm.queries import id_bucket, token_digests
 from marksman.llm.simhash import near_duplicates
 from marksman.llm.toxicity import toxicity, train_toxicity
-from marksman.operators.scale import materialize, new_run_dir
+from marksman.operators.scale import broadcast_if_small, materialize, new_run_dir
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the ids in ``dropped``.  Few enough ids go to every task, so the texts stay where they are."""
+    ids = materialize(dropped.select("doc_id"), new_run_dir(docs.sparkSession, "dropped"))
+    return docs.join(broadcast_if_small(ids), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,15 +32,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, exact_duplicates(docs).where(~F.col("kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest id."""
     found = near_duplicates(docs, shingle_words=3, max_bits=2)
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found.where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
