@@ -66,6 +66,19 @@ def _lists(ids: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.empty(0, np.int32)]).astype(np.int32))
 
 
+def _ids(texts: pa.Array, encoding: tiktoken.Encoding) -> pa.ListArray:
+    return _lists([
+        np.array([i for piece in safe_pieces(t.as_py() or "") for i in encoding.encode_ordinary(piece)], np.int32)
+        for t in texts
+    ])
+
+
+def _bytes(lists: pa.ListArray, encoding: tiktoken.Encoding) -> pa.Array:
+    return pa.array(
+        [encoding.decode_bytes(x.values.to_numpy().tolist()) if x.is_valid else b"" for x in lists], pa.binary()
+    )
+
+
 def encode(text: Column, rank_file: bytes) -> Column:
     """Token ids of each text (``array<int>``); null and empty texts have none.
 
@@ -74,12 +87,8 @@ def encode(text: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ordinary = _encoding(rank_file).encode_ordinary
         for texts in in_slices(batches):
-            yield _lists([
-                np.array([i for piece in safe_pieces(t.as_py() or "") for i in ordinary(piece)], np.int32)
-                for t in texts
-            ])
+            yield _ids(texts, _encoding(rank_file))
 
     return ids_of(text)
 
@@ -92,8 +101,20 @@ def decode(ids: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        to_bytes = _encoding(rank_file).decode_bytes
         for lists in in_slices(batches):
-            yield pa.array([to_bytes(x.values.to_numpy().tolist()) if x.is_valid else b"" for x in lists], pa.binary())
+            yield _bytes(lists, _encoding(rank_file))
 
     return bytes_of(ids)
+
+
+def round_trip(text: Column, rank_file: bytes) -> Column:
+    """A struct of each text's ``ids``, as ``encode`` gives them, and the ``decoded``
+    bytes, as ``decode`` gives them, from one pass through one worker."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches):
+            ids = _ids(texts, _encoding(rank_file))
+            yield pa.StructArray.from_arrays([ids, _bytes(ids, _encoding(rank_file))], ["ids", "decoded"])
+
+    return there_and_back(text)

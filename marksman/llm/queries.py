@@ -108,8 +108,7 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id``, number and digest of the token ids, digest of the decoded bytes."""
     ranks = byte_bpe.read_rank_file(rank_file_path(tokenizer_dir))
-    encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("decoded")).select(
+    return docs.select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("found")).select("doc_id", "found.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
