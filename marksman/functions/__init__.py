@@ -2,7 +2,7 @@
 
 from marksman.functions.text import ascii_trim, normalized_label, over_width, strip_enclosing_quotes
 from marksman.functions.encode import ordinal_code, band
-from marksman.functions.numeric import pearson, plain_number_text, safe_ratio
+from marksman.functions.numeric import pearson, plain_number_text
 
 __all__ = [
     "ascii_trim",
@@ -13,5 +13,4 @@ __all__ = [
     "band",
     "pearson",
     "plain_number_text",
-    "safe_ratio",
 ]

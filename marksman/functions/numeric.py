@@ -10,31 +10,34 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den``, null when ``den`` is 0 or null."""
-    return F.try_divide(num, den)
+def correlation(co_moment: Column, moment_x: Column, moment_y: Column) -> Column:
+    """Pearson r from moments on the same scale; null if either column is
+    constant or has fewer than two rows, else within [-1, 1] despite rounding."""
+    spread = F.sqrt(moment_x * moment_y)
+    return F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), co_moment / spread)))
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Aggregate: Pearson r over rows where both are present.
 
-    Uses the co-moment aggregates ``regr_sxy``/``regr_sxx``/``regr_syy`` (which
-    merge partial states exactly like ``covar_pop``), so it runs map-side and
-    gives null instead of failing on a constant column; the result is clamped
-    to [-1, 1] against rounding.
+    The co-moment aggregates merge partial states, so it runs map-side.
     """
     xc, yc = _col(x), _col(y)
-    sxy = F.regr_sxy(yc, xc)
-    sxx = F.regr_sxx(yc, xc)
-    syy = F.regr_syy(yc, xc)
-    den = F.sqrt(sxx * syy)
-    r = F.when(den > 0, sxy / den)
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return correlation(F.regr_sxy(yc, xc), F.regr_sxx(yc, xc), F.regr_syy(yc, xc))
+
+
+def rounded_mean(total: Column, n: Column, scale: int) -> Column:
+    """``total / n`` rounded half up to ``scale`` places once, from exact integers;
+    null if ``n`` is 0."""
+    units = total.cast("decimal(30,2)") * F.lit(10**scale)
+    rounded = F.call_function("div", F.abs(units) * 2 + n, F.nullif(n * 2, F.lit(0)))
+    return F.signum(units).cast("int") * rounded.cast("decimal(28,0)") / F.lit(10**scale)
 
 
 def plain_number_text(c: str | Column) -> Column:
     """Shortest decimal text of a number: ``23.0`` -> ``'23'``, ``23.50`` -> ``'23.5'``."""
-    x = _col(c)
-    dec = x.cast("decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(dec, r"0+$", ""), r"\.$", "")
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(trimmed)
+    text = _col(c).cast("string")
+    # very large and very small doubles are written with an exponent
+    plain = F.when(text.contains("E"), F.coalesce(text.try_cast("decimal(38,18)").cast("string"), text)).otherwise(text)
+    trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
+    return F.when(plain.contains("E"), plain).otherwise(trimmed)

@@ -51,14 +51,14 @@ def histogram_equal_width(df: DataFrame, col: str, bins: int = 100) -> DataFrame
     Density is ``n_in_bin / (n * width)``.
     """
     spark = df.sparkSession
-    x = F.col(col).cast("decimal(24,10)")
+    x = F.col(col).cast("decimal(30,10)")
     vals = df.select(x.alias("x")).where(F.col("x").isNotNull())
     stats = vals.agg(F.min("x").alias("a"), F.max("x").alias("b"), F.count(F.lit(1)).alias("n"))
     widen = F.col("a") == F.col("b")
-    half = F.lit(0.5).cast("decimal(24,10)")
+    half = F.lit(0.5).cast("decimal(30,10)")
     bounds = stats.select(
-        F.when(widen, F.col("a") - half).otherwise(F.col("a")).cast("decimal(24,10)").alias("lo"),
-        F.when(widen, F.col("b") + half).otherwise(F.col("b")).cast("decimal(24,10)").alias("hi"),
+        F.when(widen, F.col("a") - half).otherwise(F.col("a")).cast("decimal(30,10)").alias("lo"),
+        F.when(widen, F.col("b") + half).otherwise(F.col("b")).cast("decimal(30,10)").alias("hi"),
         "n",
     )
     lo = bounds.select("lo").scalar()

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType, StringType
 
+from marksman.functions.numeric import rounded_mean
 from marksman.functions.encode import band, ordinal_code
 from marksman.functions.text import normalized_label
 
@@ -66,7 +67,7 @@ def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for c in cols:
         kind = fields[c]
         scale = kind.scale if isinstance(kind, DecimalType) else 0
-        rounded.append(F.round(F.avg(c), scale).cast(kind).alias(c))
+        rounded.append(rounded_mean(F.sum(c), F.count(c), scale).cast(kind).alias(c))
     means = df.agg(F.struct(*rounded)).scalar()
     return df.withColumns({c: F.coalesce(F.col(c), means.getField(c)) for c in cols})
 

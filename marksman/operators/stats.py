@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marksman.functions.numeric import pearson
+from marksman.functions.numeric import correlation
 
 
 def mean_value(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -101,35 +101,32 @@ def value_shares(df: DataFrame, charts: Sequence[tuple[str, str]], cohort_col: s
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(col_x, col_y, r)`` for every ordered pair, from one aggregate over the
-    upper triangle; the diagonal is 1 unless the column is constant."""
-    aggs = []
-    for i, x in enumerate(cols):
-        for y in cols[i + 1:]:
-            aggs.append(pearson(x, y).alias(f"{x}\u0001{y}"))
-        aggs.append(F.when(F.var_pop(F.col(x).cast("double")) > 0, F.lit(1.0)).alias(f"{x}\u0001{x}"))
-    wide = df.agg(*aggs)
+    """``(col_x, col_y, r)`` for every ordered pair of columns without nulls, from
+    one aggregate of each column's variance and each pair's covariance; the
+    diagonal is 1 unless the column is constant."""
+    places = {c: i for i, c in enumerate(cols)}
+    moments = df.agg(*[
+        F.covar_pop(F.col(x).cast("double"), F.col(y).cast("double")).alias(f"m{i}_{places[y]}")
+        for i, x in enumerate(cols) for y in cols[i:]
+    ])
+
+    def r(i: int, j: int):
+        spread = [F.col(f"m{k}_{k}") for k in (i, j)]
+        return F.when(spread[0] > 0, F.lit(1.0)) if i == j else correlation(F.col(f"m{i}_{j}"), *spread)
+
     cells = []
     for i, x in enumerate(cols):
         for j, y in enumerate(cols):
-            a, b = (x, y) if i <= j else (y, x)
             cells.append(
-                F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"), F.col(f"`{a}\u0001{b}`").alias("r"))
+                F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"), r(min(i, j), max(i, j)).alias("r"))
             )
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    return moments.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
 
 
 def rank_correlations(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
     """Columns ranked by signed r with ``target`` (descending, nulls last,
     ties by name).  The target itself is included."""
-    aggs = [
-        (F.when(F.var_pop(F.col(c).cast("double")) > 0, F.lit(1.0)) if c == target else pearson(c, target)).alias(c)
-        for c in cols
-    ]
-    wide = df.agg(*aggs)
-    rows = wide.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("r")) for c in cols])).alias("p")
-    ).select("p.*")
+    rows = correlation_matrix(df, cols).where(F.col("col_y") == target).select(F.col("col_x").alias("column_name"), "r")
     # one row per column: a window without partition over a handful of rows
     order = Window.orderBy(F.desc_nulls_last("r"), F.asc("column_name"))
     return rows.withColumn("rank", F.row_number().over(order).cast("int"))

@@ -127,8 +127,8 @@ def staging_rows_from_factors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     for name, kind in rec.STAGING_COLUMNS:
         c = F.col(name)
         if kind.startswith("decimal"):
-            exact = c.cast("decimal(38,18)")
-            ok = c.isNull() | ((exact == F.round(exact, 2)) & (F.abs(exact) <= F.lit(999.99)))
+            exact = c.try_cast("decimal(38,18)")  # null if the number is too large
+            ok = c.isNull() | F.coalesce((exact == F.round(exact, 2)) & (F.abs(exact) <= F.lit(999.99)), F.lit(False))
         elif kind == "int":
             ok = c.isNull() | ((c == F.floor(c)) & c.between(-(2**31), 2**31 - 1))
         else:
@@ -137,7 +137,7 @@ def staging_rows_from_factors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = F.coalesce(*checks)
     judged = renamed.withColumn("reason", reason)
     accepted = judged.where(F.col("reason").isNull()).select(
-        F.col("line_id").alias("student_id"), *[F.col(n).cast(k).alias(n) for n, k in rec.STAGING_COLUMNS]
+        F.col("line_id").alias("student_id"), *[F.col(n).try_cast(k).alias(n) for n, k in rec.STAGING_COLUMNS]
     )
     rejected = judged.where(F.col("reason").isNotNull()).select("line_id", "reason")
     return accepted, rejected

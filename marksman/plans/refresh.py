@@ -34,10 +34,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 from pyspark.sql.utils import AnalysisException
 
 from marksman.functions.encode import ordinal_code
+from marksman.functions.numeric import rounded_mean
 from marksman.operators import cleaning, modelling, quality
 from marksman.operators.scale import fits_broadcast, materialize
 from marksman.plans import warehouse as wh
@@ -103,14 +103,17 @@ def cleaning_statistics(profile: DataFrame, k: float = 3.0) -> DataFrame:
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
     inside = x.isNull() | ((x >= lo) & (x <= hi))
 
-    def kept_mean(c: str) -> Column:
-        return F.try_divide(F.sum(F.when(inside, F.col(f"sum_{c}"))), F.sum(F.when(inside, F.col(f"n_{c}"))))
+    kinds = dict(rec.STAGING_COLUMNS)
+    scales = {c: 0 if kinds[c] == "int" else 2 for c in wh.IMPUTED}
+
+    def kept(c: str) -> tuple[Column, Column]:
+        return F.sum(F.when(inside, F.col(f"sum_{c}"))), F.sum(F.when(inside, F.col(f"n_{c}")))
 
     return profile.agg(
         F.first(lo).alias("lo"),
         F.first(hi).alias("hi"),
-        *[kept_mean(c).alias(c) for c in wh.IMPUTED],
-        *[kept_mean(c).cast("double").alias(f"{c}_mean") for c in _CODE_SUMS],
+        *[rounded_mean(*kept(c), scales[c]).alias(c) for c in wh.IMPUTED],
+        *[F.try_divide(*kept(c)).cast("double").alias(f"{c}_mean") for c in _CODE_SUMS],
     )
 
 
@@ -125,9 +128,7 @@ def clean_with(staged: DataFrame, stats: DataFrame) -> DataFrame:
     df = df.where(F.col("exam_score").isNull() | ((x >= row.getField("lo")) & (x <= row.getField("hi"))))
     filled = {}
     for c in wh.IMPUTED:
-        kind = fields[c]
-        scale = kind.scale if isinstance(kind, DecimalType) else 0
-        filled[c] = F.coalesce(F.col(c), F.round(row.getField(c), scale).cast(kind))
+        filled[c] = F.coalesce(F.col(c), row.getField(c).cast(fields[c]))
     df = df.withColumns(filled)
     df = cleaning.fix_values(df, "gender", wh.GENDER_TYPOS)
     df = cleaning.normalize_text(df, wh.NORMALIZED, trim=True)

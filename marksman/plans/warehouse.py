@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from marksman.functions.encode import ordinal_code
 from marksman.functions.text import ascii_trim
 from marksman.operators import cleaning, modelling, quality, stats
-from marksman.operators.scale import broadcast_if_small, fits_broadcast, materialize, new_run_dir, shared_dir
+from marksman.operators.scale import fits_broadcast, materialize, new_run_dir, shared_dir
 from marksman.sources import records as rec
 
 #: Warehouse codes of the family-income labels.
@@ -199,9 +199,14 @@ class WarehouseRun:
         """Staging rows plus their ``school_code``."""
         return rec.stage_records(self.records, keep=["school_code"])
 
+    @cached_property
+    def staged_stored(self) -> DataFrame:
+        """The staging rows written once: cleaning reads them three times, two of these for a few columns."""
+        return materialize(self.staged, f"{self.work_dir}/staged")
+
     @cached_property
     def cleaned(self) -> DataFrame:
-        return clean_staging_rows(self.staged)
+        return clean_staging_rows(self.staged_stored)
 
     @cached_property
     def cleaned_stored(self) -> DataFrame:
@@ -234,16 +239,27 @@ class WarehouseRun:
     def published(self) -> DataFrame:
         return publishable(self.fact)
 
+    @cached_property
+    def published_rows(self) -> DataFrame:
+        """The published fact with the attributes its keys stand for instead of the keys.
+
+        Dimensions hold every tuple of the cleaned rows without nulls, so a key
+        is null exactly when one of its attributes is; reports that need no key
+        value need no lookup.
+        """
+        attributes = [a for _, attrs, _, _ in DIMENSIONS for a in attrs]
+        labels = [F.coalesce(ascii_trim(c), F.lit("")).alias(c) for c in ("gender", "peer_influence", "learning_disabilities")]
+        codes = [
+            ordinal_code("family_income", INCOME_CODES).alias("family_income"),
+            ordinal_code("distance_from_home", DISTANCE_CODES).alias("distance_from_home"),
+        ]
+        return cleaning.drop_incomplete(self.cleaned.select("student_id", *MEASURES, *attributes, *labels, *codes))
+
     def school_members(self) -> DataFrame:
         return self.members.where(F.col("dimension") == "school").select(
             F.col("dim_key").alias("school_id"), F.col("attr1").alias("school_type")
         )
 
-    def resources_members(self) -> DataFrame:
-        return self.members.where(F.col("dimension") == "resources").select(
-            F.col("dim_key").alias("resource_id"), F.col("attr2").alias("parental_involvement")
-        )
-
     # checks -------------------------------------------------------------------
 
     def duplicate_members(self) -> DataFrame:
@@ -423,55 +439,50 @@ def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_exam_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean exam score of the published fact."""
-    fact = WarehouseRun(spark, records_path(tables_dir)).published
+    fact = WarehouseRun(spark, records_path(tables_dir)).published_rows
     return stats.mean_value(fact, "exam_score", "average_exam_score")
 
 
 def mean_exam_score_high_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean exam score of published facts with income code 100000."""
-    fact = WarehouseRun(spark, records_path(tables_dir)).published
+    fact = WarehouseRun(spark, records_path(tables_dir)).published_rows
     return stats.mean_value(fact.where(F.col("family_income") == 100000), "exam_score", "average_exam_score")
 
 
 def exam_score_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population variance of the published exam scores."""
-    fact = WarehouseRun(spark, records_path(tables_dir)).published
+    fact = WarehouseRun(spark, records_path(tables_dir)).published_rows
     return stats.population_variance(fact, "exam_score", "variance_exam_score")
 
 
 def mean_score_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean exam score per exact gender value."""
-    fact = WarehouseRun(spark, records_path(tables_dir)).published
+    fact = WarehouseRun(spark, records_path(tables_dir)).published_rows
     return stats.group_mean(fact, ["gender"], "exam_score", "average_exam_score")
 
 
 def mean_score_by_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean exam score per income code."""
-    fact = WarehouseRun(spark, records_path(tables_dir)).published
+    fact = WarehouseRun(spark, records_path(tables_dir)).published_rows
     return stats.group_mean(fact, ["family_income"], "exam_score", "average_exam_score")
 
 
-def _with_school(run: WarehouseRun) -> DataFrame:
-    return run.published.join(broadcast_if_small(run.school_members()), "school_id", "inner")
-
-
 def mean_score_by_school_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean exam score per school type through the school dimension."""
     run = WarehouseRun(spark, records_path(tables_dir))
-    return stats.group_mean(_with_school(run), ["school_type"], "exam_score", "average_exam_score")
+    return stats.group_mean(run.published_rows, ["school_type"], "exam_score", "average_exam_score")
 
 
 def gender_school_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published facts per gender and school type."""
     run = WarehouseRun(spark, records_path(tables_dir))
-    return _with_school(run).groupBy("gender", "school_type").agg(F.count(F.lit(1)).alias("n"))
+    return run.published_rows.groupBy("gender", "school_type").agg(F.count(F.lit(1)).alias("n"))
 
 
 def gender_involvement_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published facts per gender and parental involvement, sorted."""
     run = WarehouseRun(spark, records_path(tables_dir))
-    joined = run.published.join(broadcast_if_small(run.resources_members()), "resource_id", "inner")
-    return stats.crosstab(joined, ["gender", "parental_involvement"])
+    return stats.crosstab(run.published_rows, ["gender", "parental_involvement"])
 
 
 def median_score_by_school_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -489,7 +500,7 @@ def median_score_by_school_type(spark: SparkSession, tables_dir: str) -> DataFra
 
 def measure_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of each value of four measures of the published fact."""
-    fact = WarehouseRun(spark, records_path(tables_dir)).published
+    fact = WarehouseRun(spark, records_path(tables_dir)).published_rows
     return stats.frequency_table(fact, ["hours_studied", "sleep_hours", "attendance", "previous_scores"], "decimal(5,2)")
 
 
@@ -519,7 +530,7 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate exam-score quartiles per school type of the published fact."""
     run = WarehouseRun(spark, records_path(tables_dir))
     return stats.approx_group_quantiles(
-        _with_school(run), ["school_type"], "exam_score", [0.25, 0.5, 0.75], ["q25", "q50", "q75"]
+        run.published_rows, ["school_type"], "exam_score", [0.25, 0.5, 0.75], ["q25", "q50", "q75"]
     )
 
 

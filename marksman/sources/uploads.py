@@ -72,8 +72,8 @@ COURSE_COLUMNS: list[tuple[str, str]] = [
     ("g3", "int"),
 ]
 
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def split_fields(line: Column, sep: str) -> Column:
 
 
 def _file_lines(upload_lines: DataFrame, name_part: str) -> DataFrame:
-    text = F.regexp_replace("line", "\\r$", "")
+    text = F.regexp_replace("line", "\\r\\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\\x{FEFF}", "")).otherwise(text)
     return upload_lines.where(F.col("file_name").contains(name_part)).select(
         "line_id", "file_name", "line_no", text.alias("text")
@@ -137,19 +137,20 @@ def _parse(
             *[F.array_position("header", F.lit(name)).cast("int").alias(f"_pos_{name}") for name, _ in columns],
         )
     )
-    joined = data.join(broadcast_if_small(positions, max_broadcast_files), "file_name", "inner")
+    joined = data.join(broadcast_if_small(positions, max_broadcast_files), "file_name", "left")
     raw = joined.select(
         "line_id",
         "file_name",
         "line_no",
         *extra,
-        (F.size("fields") != F.col("_n_header")).alias("_bad_count"),
+        F.when(F.col("_n_header").isNull(), "no_header")
+        .when(F.size("fields") != F.col("_n_header"), "field_count").alias("_bad_line"),
         *[
             F.when(F.col(f"_pos_{name}") > 0, F.try_element_at(F.col("fields"), F.col(f"_pos_{name}"))).alias(name)
             for name, _ in columns
         ],
     )
-    reason = F.when(F.col("_bad_count"), F.lit("field_count"))
+    reason = F.when(F.col("_bad_line").isNotNull(), F.col("_bad_line"))
     for name, check in valid.items():
         reason = reason.when(~check, F.lit(f"bad_value:{name}"))
     staged = raw.withColumn("_reason", reason)
@@ -189,17 +190,17 @@ def parse_course_lines(upload_lines: DataFrame, max_broadcast_files: int = 100_0
     ``course`` is ``mat`` or ``por`` from the file name.  Missing is ``NA``
     (quoted or not) or, in an integer column, an empty field.  A line is
     rejected if an integer column holds anything else than missing or an
-    integer, or if its field count differs from its header's.
+    integer, or if its field count differs from its header's.  Lines of a file
+    without line 1 are rejected as ``no_header``.
     """
     lines = _file_lines(upload_lines, "/course-")
     valid, cast = {}, {}
     for name, kind in COURSE_COLUMNS:
         c = F.col(name)
         if kind == "int":
-            v = F.trim(c)
-            is_missing = c.isNull() | (c == "NA") | (v == "")
-            valid[name] = is_missing | (v.rlike(_INTEGER_TEXT) & v.try_cast("int").isNotNull())
-            cast[name] = F.when(~is_missing, v.try_cast("int"))
+            is_missing = c.isNull() | c.isin("NA", "")
+            valid[name] = is_missing | (c.rlike(_INTEGER_TEXT) & c.try_cast("int").isNotNull())
+            cast[name] = F.when(~is_missing, c.try_cast("int"))
         else:
             cast[name] = F.when(c != "NA", c)
     course = F.regexp_extract("file_name", r"/course-([a-z]+)-", 1)
