@@ -9,11 +9,10 @@ for those the language lacks.
 
 from __future__ import annotations
 
-import heapq
 import re
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,33 +24,48 @@ from marksman.llm.text import in_slices
 PROFILE_NGRAMS = 400
 NGRAM_LENGTHS = (1, 2, 3)
 
-#: Letters joined into words; everything else separates them.
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: What separates words: everything but letters.
+_GAPS = re.compile(r"[\W\d_]+")
 
-UNDETERMINED = "und"
+#: Characters whose n-grams are counted at once.
+_CHARS_AT_ONCE = 1 << 20
 
+UNDETERMINED = "und"
 
-def count_ngrams(texts: list[str]) -> Counter:
-    """Letter n-grams of the words in ``texts``, each word set between spaces."""
-    words = Counter()
-    for text in texts:
-        words.update(_LETTERS.findall(text.lower()))
-    ngrams: dict[str, int] = Counter()
-    for word, n in words.items():
-        padded = f" {word} "
-        for length in NGRAM_LENGTHS:
-            for start in range(len(padded) - length + 1):
-                ngrams[padded[start : start + length]] += n
-    del ngrams[" "]
-    return ngrams
 
+def _ngrams(codes: np.ndarray) -> np.ndarray:
+    """Every n-gram that starts at a code point but the last two, none across words.
 
-def ranked(ngrams: Counter, size: int) -> list[str]:
+    An n-gram is one integer, its first letter in the highest bits, so integers
+    sort as the texts do.
+    """
+    first, second, third = codes[:-2], codes[1:-1], codes[2:]
+    one = first << 42
+    two = one | second << 21
+    space = ord(" ")
+    return np.concatenate([one[first != space], two[(first != space) | (second != space)], (two | third)[second != space]])
+
+
+def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct letter n-grams of a text's words, each set between spaces, in order, and how often each occurs."""
+    spaced = f" {_GAPS.sub(' ', text.lower())}   "
+    codes = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.int64)
+    parts = [
+        np.unique(_ngrams(codes[start : start + _CHARS_AT_ONCE + 2]), return_counts=True)
+        for start in range(0, len(codes) - 2, _CHARS_AT_ONCE)
+    ]
+    if len(parts) == 1:
+        return parts[0]
+    ngrams, place = np.unique(np.concatenate([p for p, _ in parts]), return_inverse=True)
+    return ngrams, np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
+
+
+def ranked(ngrams: np.ndarray, counts: np.ndarray, size: int) -> list[int]:
     """The ``size`` most frequent n-grams, ties in alphabetical order."""
-    return [x for _, x in heapq.nsmallest(size, ((-n, x) for x, n in ngrams.items()))]
+    return ngrams[np.argsort(-counts, kind="stable")[:size]].tolist()
 
 
-def language_profiles(docs: DataFrame, size: int = PROFILE_NGRAMS) -> dict[str, dict[str, int]]:
+def language_profiles(docs: DataFrame, size: int = PROFILE_NGRAMS) -> dict[str, dict[int, int]]:
     """Rank of each of a language's ``size`` most frequent n-grams, over all
     ``docs`` (``text``, ``lang``) with a language.
 
@@ -59,24 +73,24 @@ def language_profiles(docs: DataFrame, size: int = PROFILE_NGRAMS) -> dict[str,
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts: dict[str, list[str]] = {}
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
                 texts.setdefault(lang, []).append(text)
             for lang, some in texts.items():
-                ngrams = count_ngrams(some)
-                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(ngrams), "ngram": list(ngrams), "n": list(ngrams.values())})
+                ngrams, counts = count_ngrams(" ".join(some))
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(ngrams), pa.string()), "ngram": ngrams, "n": counts})
 
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    counts = labelled.mapInArrow(count, "lang string, ngram string, n bigint").groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
+    counts = labelled.mapInArrow(count, "lang string, ngram bigint, n bigint").groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
     top = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram")))
-    profiles: dict[str, dict[str, int]] = {}
+    profiles: dict[str, dict[int, int]] = {}
     for row in top.where(F.col("rank") <= size).collect():
         profiles.setdefault(row["lang"], {})[row["ngram"]] = row["rank"] - 1
     return profiles
 
 
-def nearest(own: list[str], profiles: dict[str, dict[str, int]], size: int) -> tuple[str, float]:
+def nearest(own: list[int], profiles: dict[str, dict[int, int]], size: int) -> tuple[str, float]:
     """The language least out of place and a score from 0 to 1: how near its
     profile is to ``own``, as a share of all languages' nearness."""
     most = len(own) * size
@@ -89,7 +103,7 @@ def nearest(own: list[str], profiles: dict[str, dict[str, int]], size: int) -> t
     return best, near[best] / total if total > 0 else 1 / len(near)
 
 
-def language_of(text: Column, profiles: dict[str, dict[str, int]], size: int = PROFILE_NGRAMS) -> Column:
+def language_of(text: Column, profiles: dict[str, dict[int, int]], size: int = PROFILE_NGRAMS) -> Column:
     """A struct of ``lang`` and ``score`` for each text.
 
     Texts that are null or have no letter, and all texts if there are no
@@ -102,7 +116,7 @@ def language_of(text: Column, profiles: dict[str, dict[str, int]], size: int = P
         for texts in in_slices(batches):
             found = []
             for text in texts:
-                own = ranked(count_ngrams([text.as_py() or ""]), size) if profiles else []
+                own = ranked(*count_ngrams(text.as_py() or ""), size) if profiles else []
                 found.append(nearest(own, profiles, size) if own else (UNDETERMINED, 0.0))
             yield pa.StructArray.from_arrays(
                 [pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
