@@ -139,7 +139,7 @@ def staging_rows_from_factors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = judged.where(F.col("reason").isNull()).select(
         F.col("line_id").alias("student_id"), *[F.col(n).try_cast(k).alias(n) for n, k in rec.STAGING_COLUMNS]
     )
-    rejected = judged.where(F.col("reason").isNotNull()).select("line_id", "reason")
+    rejected = judged.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason")
     return accepted, rejected
 
 

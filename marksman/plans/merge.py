@@ -10,13 +10,17 @@ chooses, with adaptive skew splitting for hot tuples).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksman.operators import modelling
 from marksman.operators.scale import materialize, new_run_dir
 from marksman.sources import uploads
 
+log = logging.getLogger(__name__)
+
 #: Attributes shared by both course rolls; equal tuples are taken to be the same student.
 MATCH_ATTRIBUTES = [
     "school", "sex", "age", "address", "famsize", "pstatus", "medu", "fedu", "mjob", "fjob", "reason", "nursery",
@@ -49,3 +53,42 @@ def uploaded_course_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     mat = rows.where(F.col("course") == "mat").select(*COURSE_FIELDS)
     por = rows.where(F.col("course") == "por").select(*COURSE_FIELDS)
     return modelling.merge_on_attributes(mat, por, MATCH_ATTRIBUTES)
+
+
+def _student_tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    paths = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in ("course_mat_students", "course_por_students")]
+    return [spark.read.parquet(path).select("student_id", *COURSE_FIELDS) for path in paths]
+
+
+def course_merge_by_student(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (mathematics, language) pair with the same student identifier; logs how many there are."""
+    mat, por = _student_tables(spark, tables_dir)
+    log.info("merged rows: %d", modelling.count_matches(mat, por, ["student_id"]).first()["matches"])
+    return modelling.merge_on_attributes(mat, por, ["student_id"])
+
+
+def course_merge_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the pairs matched on attributes are the same student, and how many such pairs are missed.
+
+    Pairs are counted from per-tuple counts and never built.
+    """
+    mat, por = _student_tables(spark, tables_dir)
+    both = [*MATCH_ATTRIBUTES, "student_id"]
+
+    def pairs(by: list[str]) -> Column:
+        return modelling.count_matches(mat, por, by).scalar()
+
+    def students(by: list[str]) -> Column:
+        matched = modelling.merge_on_attributes(mat.select(by).distinct(), por.select(by).distinct(), by)
+        return matched.agg(F.count_distinct("student_id")).scalar()
+
+    counts = spark.range(1).select(
+        pairs(MATCH_ATTRIBUTES).alias("attribute_pairs"), pairs(["student_id"]).alias("student_pairs"),
+        pairs(both).alias("correct_pairs"), students(["student_id"]).alias("shared_students"), students(both).alias("found_students"),
+    )
+    return counts.select(
+        "attribute_pairs", "student_pairs", "correct_pairs",
+        (F.col("attribute_pairs") - F.col("correct_pairs")).alias("wrong_pairs"),
+        (F.col("student_pairs") - F.col("correct_pairs")).alias("missed_pairs"),
+        "shared_students", "found_students",
+    )

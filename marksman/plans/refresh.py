@@ -34,36 +34,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from marksman.functions.encode import ordinal_code
 from marksman.functions.numeric import rounded_mean
 from marksman.operators import cleaning, modelling, quality
 from marksman.operators.scale import fits_broadcast, materialize
+from marksman.operators.versions import commit, committed, read_table
 from marksman.plans import warehouse as wh
 from marksman.sources import records as rec
 
 _CODE_SUMS = {"family_income": wh.INCOME_CODES, "distance_from_home": wh.DISTANCE_CODES}
 
 
-def committed(spark: SparkSession, target: str) -> int:
-    """Number of the last committed refresh, -1 before the first."""
-    try:
-        marks = spark.read.parquet(f"{target}/commits")
-    except AnalysisException:
-        return -1
-    last = marks.agg(F.max("k")).first()[0]
-    return -1 if last is None else int(last)
-
-
-def read_table(spark: SparkSession, target: str, name: str, upto: int | None = None) -> DataFrame | None:
-    """All committed partitions of ``name`` (``None`` before the first refresh)."""
-    upto = committed(spark, target) if upto is None else upto
-    if upto < 0:
-        return None
-    return spark.read.parquet(f"{target}/{name}").where(F.col("k") <= upto).drop("k")
-
-
 def score_profile(staged: DataFrame) -> DataFrame:
     """Per ``exam_score`` value (null included): rows, and sum and count of every
     imputed measure and of the income and distance codes, taken before cleaning
@@ -233,7 +215,7 @@ def refresh_warehouse(spark: SparkSession, target: str, batch: DataFrame) -> Dat
     fact = wh.build_fact(cleaned, members, dim_student)
     wh.publishable(fact).write.mode("overwrite").parquet(f"{target}/fact_student_performance/k={k}")
 
-    spark.createDataFrame([(k,)], "k int").write.mode("overwrite").parquet(f"{target}/commits/k={k}")
+    commit(spark, target, k)
     return published_counts(spark, target)
 
 

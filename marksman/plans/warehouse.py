@@ -31,6 +31,7 @@ from marksman.functions.encode import ordinal_code
 from marksman.functions.text import ascii_trim
 from marksman.operators import cleaning, modelling, quality, stats
 from marksman.operators.scale import fits_broadcast, materialize, new_run_dir, shared_dir
+from marksman.operators.versions import commit, committed
 from marksman.sources import records as rec
 
 #: Warehouse codes of the family-income labels.
@@ -178,17 +179,19 @@ def publishable(fact: DataFrame) -> DataFrame:
 
 
 class WarehouseRun:
-    """The stages of one warehouse run over one records table.
+    """The stages of one warehouse run over one records table, or over rows ``staged`` elsewhere.
 
     Intermediate results that several later stages read are materialised once
     in ``work_dir`` (by default a fresh folder under the session's shared
     folder).
     """
 
-    def __init__(self, spark: SparkSession, source: str, work_dir: str | None = None):
+    def __init__(self, spark: SparkSession, source: str = "", work_dir: str | None = None, staged: DataFrame | None = None):
         self.spark = spark
         self.source = source
         self.work_dir = work_dir or new_run_dir(spark, "warehouse")
+        if staged is not None:
+            self.staged = staged
 
     @cached_property
     def records(self) -> DataFrame:
@@ -297,41 +300,50 @@ class WarehouseRun:
 # --------------------------------------------------------------------------- job
 
 
-def run_warehouse_job(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Build and publish the warehouse from the records at ``source`` into ``target``.
-
-    Writes ``staging``, ``staging_quarantine``, the six dimension tables,
-    the validation results (taken before incomplete facts are dropped) and
-    ``fact_student_performance``.  Every table is written with overwrite, so
-    a rerun after a stop leaves exactly one complete copy of each.  Returns
-    ``(table_name, row_count)`` of the published tables, read back from
-    ``target``.
+PUBLISHED = ["dim_student", *[table for *_, table in DIMENSIONS], "fact_student_performance"]
+
+
+def published_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The dimensions and the fact of the last complete build at ``target``."""
+    k = committed(spark, target)
+    return {table: spark.read.parquet(f"{target}/{table}/k={k}") for table in PUBLISHED}
+
+
+def publish(run: WarehouseRun, target: str, quarantine: DataFrame | None = None) -> DataFrame:
+    """Write a run's tables and validation results to ``target`` as one new build.
+
+    The validation results are taken before incomplete facts are dropped.
+    Readers see the earlier build until every table of the new one is written.
+    Returns ``(table_name, row_count)`` of the published tables.
     """
-    run = WarehouseRun(spark, source, work_dir=f"{target}/_work")
-    base = target.rstrip("/")
-    run.staged.select("student_id", *rec.STAGING_NAMES).write.mode("overwrite").parquet(f"{base}/staging")
-    rec.quarantine(run.records).write.mode("overwrite").parquet(f"{base}/staging_quarantine")
-    run.dim_student.write.mode("overwrite").parquet(f"{base}/dim_student")
-    for name, _, _, table in DIMENSIONS:
-        run.dimension(name).write.mode("overwrite").parquet(f"{base}/{table}")
-    fact = materialize(run.fact, f"{base}/_work/student_fact")
-    run.duplicate_members().write.mode("overwrite").parquet(f"{base}/check_duplicate_members")
-    quality.orphan_keys(
-        fact,
-        {
-            "student_dim_id": run.dim_student.select("student_dim_id"),
-            **{key: run.members.where(F.col("dimension") == name).select("dim_key") for name, _, key, _ in DIMENSIONS},
-        },
-        "student_id",
-    ).write.mode("overwrite").parquet(f"{base}/check_orphan_keys")
-    quality.domain_violations(fact, NON_NEGATIVE, ALLOWED_VALUES).write.mode("overwrite").parquet(
-        f"{base}/check_domain_violations"
-    )
-    run.table_counts(fact).write.mode("overwrite").parquet(f"{base}/check_row_counts")
-    publishable(fact).write.mode("overwrite").parquet(f"{base}/fact_student_performance")
-    published = {t: spark.read.parquet(f"{base}/{t}") for t in ["dim_student", *[d[3] for d in DIMENSIONS]]}
-    published["fact_student_performance"] = spark.read.parquet(f"{base}/fact_student_performance")
-    return quality.row_counts(published)
+    target = target.rstrip("/")
+    k = committed(run.spark, target) + 1
+    fact = materialize(run.fact, f"{run.work_dir}/student_fact")
+    keys = {key: run.members.where(F.col("dimension") == name).select("dim_key") for name, _, key, _ in DIMENSIONS}
+    tables = {
+        "staging": run.staged_stored.select("student_id", *rec.STAGING_NAMES),
+        "dim_student": run.dim_student,
+        **{table: run.dimension(name) for name, _, _, table in DIMENSIONS},
+        "check_duplicate_members": run.duplicate_members(),
+        "check_orphan_keys": quality.orphan_keys(
+            fact, {"student_dim_id": run.dim_student.select("student_dim_id"), **keys}, "student_id"
+        ),
+        "check_domain_violations": quality.domain_violations(fact, NON_NEGATIVE, ALLOWED_VALUES),
+        "check_row_counts": run.table_counts(fact),
+        "fact_student_performance": publishable(fact),
+    }
+    if quarantine is not None:
+        tables["staging_quarantine"] = quarantine
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").parquet(f"{target}/{name}/k={k}")
+    commit(run.spark, target, k)
+    return quality.row_counts(published_tables(run.spark, target))
+
+
+def run_warehouse_job(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Build the warehouse from the records at ``source`` and publish it in ``target``."""
+    run = WarehouseRun(spark, source)
+    return publish(run, target, rec.quarantine(run.records))
 
 
 # --------------------------------------------------------------------------- reports

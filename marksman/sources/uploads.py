@@ -96,6 +96,16 @@ def split_fields(line: Column, sep: str) -> Column:
     return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
 
 
+def is_blank(line: str) -> Column:
+    """True for lines without anything but white space, which count neither as accepted nor as rejected."""
+    return ~F.col(line).rlike(r"\S")
+
+
+def course_of(file_name: str) -> Column:
+    """``mat`` or ``por``, from a course file's name."""
+    return F.regexp_extract(file_name, r"/course-([a-z]+)-", 1)
+
+
 def _file_lines(upload_lines: DataFrame, name_part: str) -> DataFrame:
     text = F.regexp_replace("line", "\\r\\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\\x{FEFF}", "")).otherwise(text)
@@ -120,7 +130,7 @@ def _parse(
     target column; the join keeps the optimizer from copying the split into
     every later column expression.
     """
-    data = lines.where((F.col("line_no") > 1) & (F.col("text") != "")).select(
+    data = lines.where((F.col("line_no") > 1) & ~is_blank("text")).select(
         "line_id",
         "file_name",
         "line_no",
@@ -203,5 +213,4 @@ def parse_course_lines(upload_lines: DataFrame, max_broadcast_files: int = 100_0
             cast[name] = F.when(~is_missing, c.try_cast("int"))
         else:
             cast[name] = F.when(c != "NA", c)
-    course = F.regexp_extract("file_name", r"/course-([a-z]+)-", 1)
-    return _parse(lines, ";", COURSE_COLUMNS, valid, cast, {"course": course}, max_broadcast_files)
+    return _parse(lines, ";", COURSE_COLUMNS, valid, cast, {"course": course_of("file_name")}, max_broadcast_files)

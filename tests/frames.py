@@ -10,7 +10,7 @@ import pandas as pd
 
 from pyspark.sql import DataFrame
 
-TABLES = ["student_records", "course_mat", "course_por", "upload_lines"]
+TABLES = ["student_records", "course_mat", "course_por", "course_mat_students", "course_por_students", "upload_lines"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
