@@ -44,8 +44,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet at ``path``, which must not exist yet, and read it back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -22,12 +22,11 @@ the published warehouse up to date without rebuilding it:
   looked up in the refreshed dimensions and appended.  Facts published
   earlier keep the values they were published with.
 
-Storage: every table lives under ``target`` in folders ``<table>/k=<n>``, one
-per refresh ``n`` (the profile holds a complete copy per refresh).  A refresh
-writes its folders with overwrite and commits by writing ``commits/k=<n>``
-last; readers only see committed refreshes.  A refresh that stops half way is
-rerun with the same number and replaces its partial folders, so nothing is
-lost or written twice.
+Storage: every table lives under ``target`` in one folder per refresh (the
+profile holds a complete copy per refresh), committed last as
+``marksman.operators.versions`` describes.  A refresh that stops half way is
+rerun in new folders, and readers never see the ones it left, so nothing is lost
+or counted twice.
 """
 
 from __future__ import annotations
@@ -39,7 +38,7 @@ from marksman.functions.encode import ordinal_code
 from marksman.functions.numeric import rounded_mean
 from marksman.operators import cleaning, modelling, quality
 from marksman.operators.scale import fits_broadcast, materialize
-from marksman.operators.versions import commit, committed, read_table
+from marksman.operators.versions import commit, next_step, read_last, read_table
 from marksman.plans import warehouse as wh
 from marksman.sources import records as rec
 
@@ -149,13 +148,13 @@ def refresh_warehouse(spark: SparkSession, target: str, batch: DataFrame) -> Dat
     """Apply one batch of delivered records (the ``student_records`` columns)
     to the warehouse at ``target``; returns the published row counts."""
     target = target.rstrip("/")
-    k = committed(spark, target) + 1
-    work = f"{target}/_work/k={k}"
+    step = next_step(spark, target)
+    work = step.folder(target, "_work")
     records = rec.conform_records(batch)
 
     # staging: drop ids staged before; only the batch's ids are looked up
     staged_batch = materialize(rec.stage_records(records, keep=["school_code"]), f"{work}/staged_batch")
-    old_staging = read_table(spark, target, "staging", k - 1)
+    old_staging = read_table(spark, target, "staging")
     if old_staging is None:
         new_rows = staged_batch
     else:
@@ -165,17 +164,17 @@ def refresh_warehouse(spark: SparkSession, target: str, batch: DataFrame) -> Dat
         ids = F.broadcast(ids) if fits_broadcast(staged_batch, 5_000_000) else ids
         seen = old_staging.select("student_id").join(ids, "student_id", "left_semi")
         new_rows = staged_batch.join(seen, "student_id", "left_anti")
-    new_rows = materialize(new_rows, f"{target}/staging/k={k}")
+    new_rows = materialize(new_rows, step.folder(target, "staging"))
     rejected = rec.quarantine(records)
-    old_rejected = read_table(spark, target, "staging_quarantine", k - 1)
+    old_rejected = read_table(spark, target, "staging_quarantine")
     if old_rejected is not None:
         rejected = rejected.join(old_rejected.select("record_id", "column_name"), ["record_id", "column_name"],
                                  "left_anti")
-    rejected.write.mode("overwrite").parquet(f"{target}/staging_quarantine/k={k}")
+    rejected.write.parquet(step.folder(target, "staging_quarantine"))
 
     # statistics: the refreshed score profile (complete copy per refresh)
-    old_profile = None if k == 0 else spark.read.parquet(f"{target}/score_profile/k={k - 1}")
-    profile = materialize(merge_profiles(old_profile, score_profile(new_rows)), f"{target}/score_profile/k={k}")
+    old_profile = read_last(spark, target, "score_profile")
+    profile = materialize(merge_profiles(old_profile, score_profile(new_rows)), step.folder(target, "score_profile"))
     stats = materialize(cleaning_statistics(profile), f"{work}/stats")
 
     cleaned = materialize(clean_with(new_rows.drop("school_code"), stats), f"{work}/cleaned")
@@ -183,7 +182,7 @@ def refresh_warehouse(spark: SparkSession, target: str, batch: DataFrame) -> Dat
     # dimensions: append unseen tuples with keys after the current largest
     dims = [(name, attrs) for name, attrs, _, _ in wh.DIMENSIONS]
     tuples = modelling.build_dimensions(cleaned, dims).drop("dim_key")
-    old_members = read_table(spark, target, "members", k - 1)
+    old_members = read_table(spark, target, "members")
     # tutoring sessions are integers as text: they sort by number, the rest by code point
     member_order = [
         F.col("attr1").try_cast("double").asc_nulls_first(),
@@ -191,8 +190,8 @@ def refresh_warehouse(spark: SparkSession, target: str, batch: DataFrame) -> Dat
         F.col("attr2").asc_nulls_first(),
     ]
     members_new = _append_keys(old_members, tuples, ["dimension"], ["attr1", "attr2"], member_order, "dim_key")
-    materialize(members_new.select("dimension", "dim_key", "attr1", "attr2"), f"{target}/members/k={k}")
-    members = read_table(spark, target, "members", k)
+    materialize(members_new.select("dimension", "dim_key", "attr1", "attr2"), step.folder(target, "members"))
+    members = read_table(spark, target, "members", step)
 
     means = stats.select(*[f"{c}_mean" for c in _CODE_SUMS]).first()
     coded = cleaned.withColumns(
@@ -206,16 +205,16 @@ def refresh_warehouse(spark: SparkSession, target: str, batch: DataFrame) -> Dat
         "learning_disabilities",
         F.round("distance_from_home", 0).cast("int").alias("distance_from_home"),
     ).distinct()
-    old_students = read_table(spark, target, "dim_student", k - 1)
+    old_students = read_table(spark, target, "dim_student")
     profile_order = [F.col(c).asc_nulls_first() for c in wh.PROFILE_ATTRS]
     students_new = _append_keys(old_students, rounded, [], wh.PROFILE_ATTRS, profile_order, "student_dim_id")
-    materialize(students_new.select("student_dim_id", *wh.PROFILE_ATTRS), f"{target}/dim_student/k={k}")
-    dim_student = read_table(spark, target, "dim_student", k)
+    materialize(students_new.select("student_dim_id", *wh.PROFILE_ATTRS), step.folder(target, "dim_student"))
+    dim_student = read_table(spark, target, "dim_student", step)
 
     fact = wh.build_fact(cleaned, members, dim_student)
-    wh.publishable(fact).write.mode("overwrite").parquet(f"{target}/fact_student_performance/k={k}")
+    wh.publishable(fact).write.parquet(step.folder(target, "fact_student_performance"))
 
-    commit(spark, target, k)
+    commit(spark, target, step)
     return published_counts(spark, target)
 
 

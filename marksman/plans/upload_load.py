@@ -9,7 +9,7 @@
 * ``files`` - one row per file that accounts for each of its lines.
 
 A file is loaded once: files in ``files`` are passed over, and a delivery that
-stopped half way counts as not loaded and is replaced by its rerun.
+stopped half way counts as not loaded, so its rerun loads it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksman.operators.scale import broadcast_if_small, materialize, new_run_dir
-from marksman.operators.versions import commit, committed, read_table
+from marksman.operators.versions import commit, next_step, read_table
 from marksman.plans import warehouse
 from marksman.plans.exploration import staging_rows_from_factors
 from marksman.plans.reports import report_rows
@@ -37,13 +37,13 @@ def _file_counts(parts: dict[str, DataFrame]) -> DataFrame:
 
 def load_uploads(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Add the files in ``lines`` that ``target`` lacks; returns its ``files`` table."""
-    k = committed(spark, target) + 1
+    step = next_step(spark, target)
     new = lines.where(F.col("file_name").contains("/factors-") | F.col("file_name").contains("/course-"))
-    if (loaded := read_table(spark, target, "files", k - 1)) is not None:
+    if (loaded := read_table(spark, target, "files")) is not None:
         new = new.join(broadcast_if_small(loaded.select("file_name")), "file_name", "left_anti")
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        return materialize(rows, f"{target}/{name}/k={k}")
+        return materialize(rows, step.folder(target, name))
 
     factors, courses = uploads.parse_factor_lines(new), uploads.parse_course_lines(new)
     factor_rows, course_rows = store("factor_rows", factors.rows), store("course_rows", courses.rows)
@@ -65,8 +65,8 @@ def load_uploads(spark: SparkSession, lines: DataFrame, target: str) -> DataFram
         *_COUNTS[:-1],
         F.when(is_factors, F.col("accepted_lines") - F.col("misfits")).alias("staged_rows"),
     ))
-    commit(spark, target, k)
-    return read_table(spark, target, "files", k)
+    commit(spark, target, step)
+    return read_table(spark, target, "files")
 
 
 def _upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

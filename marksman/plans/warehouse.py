@@ -31,7 +31,7 @@ from marksman.functions.encode import ordinal_code
 from marksman.functions.text import ascii_trim
 from marksman.operators import cleaning, modelling, quality, stats
 from marksman.operators.scale import fits_broadcast, materialize, new_run_dir, shared_dir
-from marksman.operators.versions import commit, committed
+from marksman.operators.versions import commit, next_step, read_last
 from marksman.sources import records as rec
 
 #: Warehouse codes of the family-income labels.
@@ -305,8 +305,7 @@ PUBLISHED = ["dim_student", *[table for *_, table in DIMENSIONS], "fact_student_
 
 def published_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The dimensions and the fact of the last complete build at ``target``."""
-    k = committed(spark, target)
-    return {table: spark.read.parquet(f"{target}/{table}/k={k}") for table in PUBLISHED}
+    return {table: read_last(spark, target, table) for table in PUBLISHED}
 
 
 def publish(run: WarehouseRun, target: str, quarantine: DataFrame | None = None) -> DataFrame:
@@ -317,7 +316,7 @@ def publish(run: WarehouseRun, target: str, quarantine: DataFrame | None = None)
     Returns ``(table_name, row_count)`` of the published tables.
     """
     target = target.rstrip("/")
-    k = committed(run.spark, target) + 1
+    step = next_step(run.spark, target)
     fact = materialize(run.fact, f"{run.work_dir}/student_fact")
     keys = {key: run.members.where(F.col("dimension") == name).select("dim_key") for name, _, key, _ in DIMENSIONS}
     tables = {
@@ -335,8 +334,8 @@ def publish(run: WarehouseRun, target: str, quarantine: DataFrame | None = None)
     if quarantine is not None:
         tables["staging_quarantine"] = quarantine
     for name, rows in tables.items():
-        rows.write.mode("overwrite").parquet(f"{target}/{name}/k={k}")
-    commit(run.spark, target, k)
+        rows.write.parquet(step.folder(target, name))
+    commit(run.spark, target, step)
     return quality.row_counts(published_tables(run.spark, target))
 
 

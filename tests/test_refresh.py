@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import diff, rows_of_spark
+from marksman.operators.versions import committed, read_table
 from marksman.plans import warehouse
-from marksman.plans.refresh import committed, read_table, refresh_warehouse
+from marksman.plans.refresh import refresh_warehouse
 
 KEYS = ["tutoring_id", "teacher_id", "school_id", "resource_id", "motivation_id"]
 
