@@ -10,11 +10,15 @@ interpolate linearly, as in the report this job reproduces.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksman.operators import charts, cleaning, quality, stats
 from marksman.operators.scale import materialize, new_run_dir, with_positions
+from marksman.operators.versions import commit, next_step
 from marksman.sources import records as rec
 from marksman.sources import uploads
 from marksman.sources.uploads import FACTOR_COLUMNS
@@ -86,12 +90,40 @@ def with_derived(df: DataFrame) -> DataFrame:
     return cleaning.band_scores(df, "exam_score", "exam_score_category", BAND_EDGES, EXAM_BANDS, OUT_OF_RANGE)
 
 
-def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def complete_rows(rows: DataFrame) -> DataFrame:
     """Parsed rows without a null in any data column, with the derived columns."""
-    rows = factor_rows(spark, tables_dir)
     return with_derived(cleaning.drop_incomplete(rows, DATA_COLUMNS)).drop("file_name")
 
 
+def _over_parsed_rows(statistic: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``statistic`` take a folder of tables; its ``of`` takes the parsed rows themselves."""
+
+    @functools.wraps(statistic)
+    def query(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return statistic(factor_rows(spark, tables_dir))
+
+    query.of = statistic
+    return query
+
+
+def _over_complete_rows(*columns: str) -> Callable[..., Callable[..., DataFrame]]:
+    """Let a statistic of the complete rows' ``columns`` take a folder of tables.
+
+    Only these columns are written.  Its ``of`` takes the complete rows themselves.
+    """
+
+    def wrap(statistic: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(statistic)
+        def query(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+            rows = complete_rows(parsed_factors(spark, tables_dir).rows).select(*columns)
+            return statistic(materialize(rows, f"{new_run_dir(spark, 'exploration')}/complete_rows"), **options)
+
+        query.of = statistic
+        return query
+
+    return wrap
+
+
 # --------------------------------------------------------------------------- ingest
 
 
@@ -151,27 +183,30 @@ def staging_from_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- profiles (all parsed rows)
 
 
-def table_info_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_parsed_rows
+def table_info_profile(rows: DataFrame) -> DataFrame:
     """Shape, types and non-null counts of the parsed factors rows."""
-    return quality.table_info(factor_rows(spark, tables_dir), DATA_COLUMNS)
+    return quality.table_info(rows, DATA_COLUMNS)
 
 
-def numeric_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_parsed_rows
+def numeric_describe(rows: DataFrame) -> DataFrame:
     """Numeric summary with exact interpolated quartiles."""
-    return quality.describe_numeric(factor_rows(spark, tables_dir), NUMERIC_FACTORS)
+    return quality.describe_numeric(rows, NUMERIC_FACTORS)
 
 
-def approx_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_parsed_rows
+def approx_describe(rows: DataFrame) -> DataFrame:
     """Numeric summary with approximate quartiles (bounded memory)."""
-    return quality.describe_numeric(factor_rows(spark, tables_dir), NUMERIC_FACTORS, approx_accuracy=10_000)
+    return quality.describe_numeric(rows, NUMERIC_FACTORS, approx_accuracy=10_000)
 
 
-def null_counts_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_parsed_rows
+def null_counts_before_after(rows: DataFrame) -> DataFrame:
     """Null count per data column over all parsed rows and over the complete rows.
 
     One aggregate: a row counts "after" only when every data column is present.
     """
-    rows = factor_rows(spark, tables_dir)
     complete = F.lit(True)
     for c in DATA_COLUMNS:
         complete = complete & F.col(c).isNotNull()
@@ -213,14 +248,9 @@ def numeric_columns_projection(spark: SparkSession, tables_dir: str) -> DataFram
 # --------------------------------------------------------------------------- complete rows
 
 
-def exploration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The exploration frame: complete rows with average score and bands."""
-    return complete_rows(spark, tables_dir)
-
-
-def score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_parsed_rows
+def score_summary(rows: DataFrame) -> DataFrame:
     """Averages and extremes of the complete rows, and the raw maximum score."""
-    rows = factor_rows(spark, tables_dir)
     raw_max = rows.agg(F.max("exam_score")).scalar()
     complete = cleaning.drop_incomplete(rows, DATA_COLUMNS)
     return complete.agg(
@@ -231,9 +261,9 @@ def score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("highest_raw_exam_score", raw_max)
 
 
-def notebook_group_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows("gender", "family_income", "extracurricular_activities", "exam_score")
+def notebook_group_means(df: DataFrame) -> DataFrame:
     """Mean exam score per gender, income and extracurricular value."""
-    df = complete_rows(spark, tables_dir)
     groups = F.array(
         *[F.struct(F.lit(c).alias("group_column"), F.col(c).alias("group_value")) for c in
           ["gender", "family_income", "extracurricular_activities"]]
@@ -245,21 +275,21 @@ def notebook_group_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def gender_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows("line_id", "gender")
+def gender_cohort(df: DataFrame) -> DataFrame:
     """Members of the exact 'Male' and 'Female' cohorts."""
-    df = complete_rows(spark, tables_dir)
     return df.where(F.col("gender").isin(COHORTS)).select("line_id", F.col("gender").alias("cohort"))
 
 
-def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows("line_id", "previous_scores", "exam_score", "average_score")
+def table_preview(df: DataFrame) -> DataFrame:
     """First five complete rows by line id (a top-k, not a full sort)."""
-    df = complete_rows(spark, tables_dir)
     return df.orderBy("line_id").limit(5).select("line_id", "previous_scores", "exam_score", "average_score")
 
 
-def pair_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows("previous_scores", "hours_studied", "sleep_hours", "exam_score")
+def pair_correlations(df: DataFrame) -> DataFrame:
     """Pearson r of exam score with previous scores, study and sleep hours."""
-    df = complete_rows(spark, tables_dir)
     xs = ["previous_scores", "hours_studied", "sleep_hours"]
     from marksman.functions.numeric import pearson
 
@@ -269,70 +299,121 @@ def pair_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("p.*")
 
 
-def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows(*FRAME_NUMERIC)
+def correlation_matrix(df: DataFrame) -> DataFrame:
     """Pearson matrix of the frame's numeric columns."""
-    return stats.correlation_matrix(complete_rows(spark, tables_dir), FRAME_NUMERIC)
+    return stats.correlation_matrix(df, FRAME_NUMERIC)
 
 
-def exam_score_correlation_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows(*FRAME_NUMERIC)
+def exam_score_correlation_ranking(df: DataFrame) -> DataFrame:
     """Numeric columns ranked by correlation with exam score."""
-    return stats.rank_correlations(complete_rows(spark, tables_dir), FRAME_NUMERIC, "exam_score")
+    return stats.rank_correlations(df, FRAME_NUMERIC, "exam_score")
 
 
-def band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows("score_category", "exam_score_category", "school_type")
+def band_counts(df: DataFrame) -> DataFrame:
     """Head counts per band and per school type."""
-    return stats.value_counts(complete_rows(spark, tables_dir), ["score_category", "exam_score_category", "school_type"])
+    return stats.value_counts(df, ["score_category", "exam_score_category", "school_type"])
 
 
-def value_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows("gender", *dict.fromkeys(column for _, column in PIE_CHARTS))
+def value_shares(df: DataFrame) -> DataFrame:
     """Percentages behind the pie charts."""
-    return stats.value_shares(complete_rows(spark, tables_dir), PIE_CHARTS, cohort_col="gender")
+    return stats.value_shares(df, PIE_CHARTS, cohort_col="gender")
 
 
-def exam_score_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows("exam_score", *FIT_TERMS)
+def exam_score_linear_fit(df: DataFrame) -> DataFrame:
     """Least-squares coefficients of exam score on the numeric study factors."""
-    terms, coefs = stats.linear_fit(complete_rows(spark, tables_dir), "exam_score", FIT_TERMS)
-    return spark.createDataFrame(list(zip(terms, coefs)), "term string, coefficient double")
+    terms, coefs = stats.linear_fit(df, "exam_score", FIT_TERMS)
+    return df.sparkSession.createDataFrame(list(zip(terms, coefs)), "term string, coefficient double")
 
 
-def cohort_countplots(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows("gender", *dict.fromkeys(column for pair in COUNTPLOT_PAIRS for column in pair))
+def cohort_countplots(df: DataFrame) -> DataFrame:
     """Two-way counts of the count plots within each gender cohort."""
-    return charts.cohort_crosstabs(complete_rows(spark, tables_dir), "gender", COHORTS, COUNTPLOT_PAIRS)
+    return charts.cohort_crosstabs(df, "gender", COHORTS, COUNTPLOT_PAIRS)
 
 
-def exam_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows("exam_score")
+def exam_score_histogram(df: DataFrame) -> DataFrame:
     """One hundred equal-width exam-score bins."""
-    return charts.histogram_equal_width(complete_rows(spark, tables_dir), "exam_score", bins=100)
+    return charts.histogram_equal_width(df, "exam_score", bins=100)
 
 
-def exam_score_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows("exam_score")
+def exam_score_density(df: DataFrame) -> DataFrame:
     """Gaussian kernel density of exam scores on 200 points."""
-    return charts.kernel_density(complete_rows(spark, tables_dir), "exam_score", points=200, cut=3.0)
+    return charts.kernel_density(df, "exam_score", points=200, cut=3.0)
 
 
-def study_hours_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows("hours_studied")
+def study_hours_histogram(df: DataFrame) -> DataFrame:
     """Study-hour counts on the fixed edges."""
-    return charts.histogram_edges(complete_rows(spark, tables_dir), "hours_studied", STUDY_HOUR_EDGES)
+    return charts.histogram_edges(df, "hours_studied", STUDY_HOUR_EDGES)
 
 
-def box_plot_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows(*FRAME_NUMERIC)
+def box_plot_stats(df: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier counts per numeric column."""
-    return charts.box_stats(complete_rows(spark, tables_dir), FRAME_NUMERIC)
+    return charts.box_stats(df, FRAME_NUMERIC)
 
 
-def scatter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows("hours_studied", "sleep_hours", "exam_score")
+def scatter_points(df: DataFrame) -> DataFrame:
     """Study and sleep hours against exam score, with multiplicity."""
-    return charts.scatter_points(complete_rows(spark, tables_dir), ["hours_studied", "sleep_hours"], "exam_score")
+    return charts.scatter_points(df, ["hours_studied", "sleep_hours"], "exam_score")
 
 
-def index_profile(spark: SparkSession, tables_dir: str, bucket: int = 1000) -> DataFrame:
+@_over_complete_rows("line_id", "exam_score")
+def index_profile(df: DataFrame, bucket: int = 1000) -> DataFrame:
     """Exam score per block of ``bucket`` consecutive complete rows."""
-    df = complete_rows(spark, tables_dir).select("line_id", "exam_score")
-    work = new_run_dir(spark, "index_profile")
+    work = new_run_dir(df.sparkSession, "index_profile")
     positioned = with_positions(df, [F.col("line_id")], "position", f"{work}/tagged")
     return charts.index_profile(positioned, "position", "exam_score", bucket)
 
 
-def tutoring_hours_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_over_complete_rows("tutoring_sessions", "hours_studied")
+def tutoring_hours_bars(df: DataFrame) -> DataFrame:
     """Mean study hours per number of tutoring sessions."""
-    return charts.bar_values(complete_rows(spark, tables_dir), "tutoring_sessions", "hours_studied", "mean_hours_studied")
+    return charts.bar_values(df, "tutoring_sessions", "hours_studied", "mean_hours_studied")
+
+
+# --------------------------------------------------------------------------- the whole job
+
+#: Results over every parsed row, and over the complete rows, that the job stores under their names.
+PROFILES = [table_info_profile, numeric_describe, null_counts_before_after, score_summary]
+STATISTICS = [
+    notebook_group_means, gender_cohort, pair_correlations, correlation_matrix, exam_score_correlation_ranking,
+    band_counts, value_shares, exam_score_linear_fit, cohort_countplots, exam_score_histogram, exam_score_density,
+    study_hours_histogram, box_plot_stats, scatter_points, index_profile, tutoring_hours_bars,
+]
+
+
+def run_exploration_job(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Parse uploaded ``lines`` once and store rows, rejected lines, profiles,
+    statistics and chart tables in ``target``; returns the complete rows.
+
+    A rerun stores a new set, which ``versions.read_last`` reads once it is whole.
+    """
+    step = next_step(spark, target)
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return materialize(rows, step.folder(target, name))
+
+    parsed = uploads.parse_factor_lines(lines)
+    store("rejected_lines", parsed.rejected)
+    rows = store("factor_rows", parsed.rows)
+    for profile in PROFILES:
+        store(profile.__name__, profile.of(rows))
+    complete = store("complete_rows", complete_rows(rows))
+    for statistic in STATISTICS:
+        store(statistic.__name__, statistic.of(complete))
+    commit(spark, target, step)
+    return complete
+
+
+def exploration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job over the folder's uploads: complete rows with average score and bands."""
+    return run_exploration_job(spark, _upload_lines(spark, tables_dir), new_run_dir(spark, "exploration_report"))

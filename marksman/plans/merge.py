@@ -33,10 +33,16 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").select(*COURSE_FIELDS)
 
 
+def _merged(mat: DataFrame, por: DataFrame, by: list[str]) -> DataFrame:
+    """All pairs equal in ``by``; logs how many there are, counted without building them."""
+    log.info("merged rows: %d", modelling.count_matches(mat, por, by).first()["matches"])
+    return modelling.merge_on_attributes(mat, por, by)
+
+
 def course_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per matching (mathematics, language) pair."""
     mat, por = _table(spark, tables_dir, "course_mat"), _table(spark, tables_dir, "course_por")
-    return modelling.merge_on_attributes(mat, por, MATCH_ATTRIBUTES)
+    return _merged(mat, por, MATCH_ATTRIBUTES)
 
 
 def course_match_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,10 +55,12 @@ def uploaded_course_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merge over course files parsed from the uploads."""
     lines = spark.read.parquet(f"{tables_dir.rstrip('/')}/upload_lines.parquet")
     # both sides read the parsed rows: write them once so the parse runs once
-    rows = materialize(uploads.parse_course_lines(lines).rows, f"{new_run_dir(spark, 'course_merge')}/course_rows")
+    parsed, run_dir = uploads.parse_course_lines(lines), new_run_dir(spark, "course_merge")
+    rows = materialize(parsed.rows, f"{run_dir}/course_rows")
+    log.info("rejected lines: %d", materialize(parsed.rejected, f"{run_dir}/rejected_lines").count())
     mat = rows.where(F.col("course") == "mat").select(*COURSE_FIELDS)
     por = rows.where(F.col("course") == "por").select(*COURSE_FIELDS)
-    return modelling.merge_on_attributes(mat, por, MATCH_ATTRIBUTES)
+    return _merged(mat, por, MATCH_ATTRIBUTES)
 
 
 def _student_tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
@@ -61,10 +69,9 @@ def _student_tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
 
 
 def course_merge_by_student(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per (mathematics, language) pair with the same student identifier; logs how many there are."""
+    """One row per (mathematics, language) pair with the same student identifier."""
     mat, por = _student_tables(spark, tables_dir)
-    log.info("merged rows: %d", modelling.count_matches(mat, por, ["student_id"]).first()["matches"])
-    return modelling.merge_on_attributes(mat, por, ["student_id"])
+    return _merged(mat, por, ["student_id"])
 
 
 def course_merge_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:

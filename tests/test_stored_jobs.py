@@ -8,7 +8,8 @@ from __future__ import annotations
 import pytest
 
 from frames import diff, duck, rows_of_spark, rows_of_sql
-from marksman.plans import upload_load, warehouse
+from marksman.operators.versions import committed, read_last
+from marksman.plans import exploration, upload_load, warehouse
 from marksman.plans.reports import report_rows
 from marksman.plans.warehouse_sql import WAREHOUSE_SQL
 from marksman.sources import uploads
@@ -65,3 +66,31 @@ def test_a_stopped_build_stays_unseen_and_reports_read_the_published_one(spark,
     for report in ("mean_exam_score", "exam_score_variance", "mean_score_by_gender", "mean_score_by_school_type", "gender_involvement_counts"):
         want = [(*map(str, keys), float(value)) for *keys, value in rows_of_sql(sql, WAREHOUSE_SQL[report])]
         assert diff(found[report], want) is None, report
+
+
+def test_exploration_results_are_stored_as_whole_sets(spark, tmp_path, monkeypatch):
+    names = [name for name, _ in uploads.FACTOR_COLUMNS]
+
+    def row(score: int, gender: str) -> str:
+        return ",".join(gender if n == "gender" else str(score) if kind == "double" else "x" for n, kind in uploads.FACTOR_COLUMNS)
+
+    whole = [row(40, "Male"), row(60, "Female"), row(80, "Male")]
+    lines = lines_of(spark, "u/factors-a.csv", 0, [",".join(names), *whole, "," * (len(names) - 1), "junk"])
+    target = str(tmp_path)
+    with monkeypatch.context() as patched:
+        patched.setattr(exploration, "commit", stop)
+        with pytest.raises(Stopped):
+            exploration.run_exploration_job(spark, lines, target)
+    assert read_last(spark, target, "band_counts") is None
+    for _ in range(2):
+        assert exploration.run_exploration_job(spark, lines, target).count() == 3
+    assert committed(spark, target) == 1
+
+    def stored(name: str) -> list[tuple]:
+        return sorted(rows_of_spark(read_last(spark, target, name)))
+
+    assert stored("gender_cohort") == [(2, "Male"), (3, "Female"), (4, "Male")]  # line 1 is the header
+    assert stored("score_summary") == [(60.0, 60.0, 80.0, 40.0, 80.0)]
+    assert len(stored("factor_rows")) == 4 and len(stored("rejected_lines")) == 1
+    for result in [*exploration.PROFILES, *exploration.STATISTICS]:
+        assert read_last(spark, target, result.__name__).count(), result.__name__
