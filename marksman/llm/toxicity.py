@@ -7,10 +7,13 @@ weights then locate the offending sentences.
 
 A sentence's evidence is the sum of the weights of its words' features: the word
 itself and its first four, five and six characters, so inflected forms share what
-was learnt.  Without evidence a sentence keeps a small fixed probability.
+was learnt.  A document has one small fixed probability; a sentence adds to it only what
+its evidence raises above that, so that length alone makes no text toxic.
 
 The classifier is fitted on a bounded sample of labelled documents (``Sample``);
-scores cover every sentence of every text.
+scores cover every sentence of every text.  A text longer than the sampled ones is
+as toxic as its most toxic stretch of their length, so that faint evidence does not
+add up over a whole book.
 """
 
 from __future__ import annotations
@@ -35,8 +38,12 @@ _SENTENCE = re.compile(r"[^.!?\n]*[^.!?\s][^.!?\n]*")
 _WORD = re.compile(r"\w+")
 _PREFIXES = (4, 5, 6)
 
-#: Log-odds that a sentence without evidence is toxic.
+#: Log-odds that a text without evidence is toxic, and those that a sentence's evidence adds to.
 BASE_LOG_ODDS = -11.0
+_BASE = math.log1p(math.exp(BASE_LOG_ODDS))
+
+#: Characters of the longest document to fit on, and of a stretch that is scored as one.
+STRETCH_CHARS = 20_000
 
 
 class Sample(NamedTuple):
@@ -45,7 +52,7 @@ class Sample(NamedTuple):
 
     toxic_docs: int = 4_000
     clean_docs: int = 12_000
-    max_chars: int = 20_000
+    max_chars: int = STRETCH_CHARS
     features: int = 2_000
 
 
@@ -102,39 +109,35 @@ def _telling_features(rows: DataFrame, limit: int) -> list[str]:
 
 
 def _bags(rows: DataFrame, features: list[str]) -> tuple[np.ndarray, ...]:
-    """The sampled documents as arrays: label and plain sentences per document,
-    document per sentence with evidence, sentence and feature per feature found."""
+    """The sampled documents as arrays: label per document, document per sentence
+    with evidence, sentence and feature per feature found."""
     place = {f: i for i, f in enumerate(features)}
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            plain, bags = [], []
+            bags = []
             for text in batch.column("text").to_pylist():
-                own = [[place[f] for w in words for f in features_of(w) if f in place] for _, _, words in sentence_words(text)]
+                own = ([place[f] for w in words for f in features_of(w) if f in place] for _, _, words in sentence_words(text))
                 bags.append([x for x in own if x])
-                plain.append(len(own) - len(bags[-1]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array(plain, pa.int32()), pa.array(bags, pa.list_(pa.list_(pa.int32())))],
-                ["toxic", "plain", "bags"],
+                [batch.column("toxic"), pa.array(bags, pa.list_(pa.list_(pa.int32())))], ["toxic", "bags"]
             )
 
-    found = rows.mapInArrow(reduce, "toxic int, plain int, bags array<array<int>>").collect()
+    found = rows.mapInArrow(reduce, "toxic int, bags array<array<int>>").collect()
     label = np.array([r["toxic"] for r in found], float)
-    plain = np.array([r["plain"] for r in found], float)
     doc_of = np.array([d for d, r in enumerate(found) for _ in r["bags"]], np.int64)
     bags = [bag for r in found for bag in r["bags"]]
     sentence_of = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-    return label, plain, doc_of, sentence_of, np.array([f for b in bags for f in b], np.int64)
+    return label, doc_of, sentence_of, np.array([f for b in bags for f in b], np.int64)
 
 
-def _fit(label, plain, doc_of, sentence_of, feature, n_features: int, steps: int = 400, decay: float = 1e-4) -> np.ndarray:
+def _fit(label, doc_of, sentence_of, feature, n_features: int, steps: int = 400, decay: float = 1e-4) -> np.ndarray:
     """Weights that maximise the likelihood of the labels under noisy-or (Adam)."""
     w, mean, square = np.zeros(n_features), np.zeros(n_features), np.zeros(n_features)
-    base = np.log1p(math.exp(BASE_LOG_ODDS)) * plain
     for step in range(1, steps + 1):
         odds = BASE_LOG_ODDS + np.bincount(sentence_of, w[feature], minlength=len(doc_of))
         p = 1 / (1 + np.exp(-odds))
-        none_toxic = base + np.bincount(doc_of, np.logaddexp(0, odds), minlength=len(label))
+        none_toxic = _BASE + np.bincount(doc_of, np.maximum(np.logaddexp(0, odds) - _BASE, 0), minlength=len(label))
         pull = np.where(label == 1, -1 / np.maximum(np.expm1(none_toxic), 1e-12), 1.0)
         slope = np.bincount(feature, (pull[doc_of] * p)[sentence_of], minlength=n_features) / len(label) + decay * w
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
@@ -172,13 +175,17 @@ def toxicity(text: Column, weights: dict[str, float], threshold: float = 0.5) ->
         for texts in in_slices(batches):
             found = []
             for text in texts:
-                none_toxic, offending = 0.0, []
+                base, none_toxic, most, stretch_end, offending = 0.0, 0.0, 0.0, 0, []
                 for start, end, words in sentence_words(text.as_py() or ""):
-                    odds = BASE_LOG_ODDS + sum(map(evidence, words))
-                    none_toxic += math.log1p(math.exp(odds)) if odds < 30 else odds
+                    if start >= stretch_end:
+                        none_toxic, stretch_end = 0.0, start + STRETCH_CHARS
+                    base, odds = _BASE, BASE_LOG_ODDS + sum(map(evidence, words))
+                    if odds > BASE_LOG_ODDS:
+                        none_toxic += (math.log1p(math.exp(odds)) if odds < 30 else odds) - _BASE
+                        most = max(most, none_toxic)
                     if (score := 1 / (1 + math.exp(-max(odds, -700)))) >= threshold:
                         offending.append({"start": start, "end": end, "score": score})
-                found.append({"score": -math.expm1(-none_toxic), "sentences": offending})
+                found.append({"score": -math.expm1(-base - most), "sentences": offending})
             yield pa.array(found, pa.struct([("score", pa.float64()), ("sentences", pa.list_(sentence))]))
 
     return judge(text)

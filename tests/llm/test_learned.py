@@ -46,6 +46,15 @@ def test_toxicity_is_learnt_and_located(docs):
         assert ["grobniks" in r["text"][s["start"]:s["end"]] for s in r["f"]["sentences"]] == [True] * r["toxic"]
 
 
+def test_length_alone_is_not_toxic(spark, docs):
+    weights = train_toxicity(docs.drop("toxic"), docs) | {"mi": 0.5}
+    lines = "ka lo mi\n" * 100_000  # with a word that tells very little
+    texts = spark.createDataFrame([(0, lines), (1, f"{lines}You grobniksa there.")], "toxic int, text string")
+    for r in texts.select("toxic", toxicity(F.col("text"), weights).alias("f")).collect():
+        assert (r["f"]["score"] >= 0.5) == bool(r["toxic"])
+        assert len(r["f"]["sentences"]) == r["toxic"]
+
+
 def test_toxicity_without_examples(docs):
     assert train_toxicity(docs, docs.where("toxic = 0")) == {}
     assert train_toxicity(docs.limit(0), docs) == {}
