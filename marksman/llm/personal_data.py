@@ -38,7 +38,7 @@ _DOTTED = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ADDRESS = re.compile(r"[^\s<>\"']*[^\s<>\"'.,;:!?)]")
-_IDENTIFIER = re.compile(r"(?:[ \t]*+(?:number\b|no\b\.?|nr\b\.?|[:#=]))*+[ \t]*+([A-Z0-9](?:[ -]?[A-Z0-9]){4,33})(?![A-Za-z0-9])")
+_IDENTIFIER = re.compile(r"(?:[ \t]*+(?i:number\b|no\b\.?|nr\b\.?|[:#=]))*+[ \t]*+([A-Z0-9](?:[ -]?[A-Z0-9]){4,33})(?![A-Za-z0-9])")
 
 _SCHEMES = ("http://", "https://", "ftp://")
 _CUES = ("account", "acct", "iban", "passport", "ssn", "social security")
@@ -46,16 +46,22 @@ _CUES = ("account", "acct", "iban", "passport", "ssn", "social security")
 
 @functools.cache
 def _anchors() -> ahocorasick.Automaton:
-    """Automaton whose matches carry the anchor's kind and length."""
+    """Automaton over lower-cased text whose matches carry the anchor's kind and length."""
     found = ahocorasick.Automaton()
     kinds = {"@": "email", "+": "phone"} | dict.fromkeys("0123456789", "digit") | dict.fromkeys(_SCHEMES, "url")
-    kinds |= {form: "account" for cue in _CUES for form in (cue, cue.upper(), cue.capitalize())}
+    kinds |= dict.fromkeys(_CUES, "account")
     for anchor, kind in kinds.items():
         found.add_word(anchor, (kind, len(anchor)))
     found.make_automaton()
     return found
 
 
+def lower_in_place(text: str) -> str:
+    """``text`` in lower case with every character at its place; those that would become two stay as they are."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(x if len(x := c.lower()) == 1 else c for c in text)
+
+
 def passes_luhn(digits: str) -> bool:
     total = sum(map(int, digits[-1::-2]))
     return (total + sum(2 * d - 9 * (d > 4) for d in map(int, digits[-2::-2]))) % 10 == 0
@@ -84,7 +90,7 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
         if valid:
             spans.append((start, KINDS.index(kind), end))
 
-    for last, (kind, length) in _anchors().iter(text):
+    for last, (kind, length) in _anchors().iter(lower_in_place(text)):
         at = last - length + 1
         if kind == "digit":
             if at >= passed["card"] and (m := _DIGIT_GROUPS.match(text, at)):

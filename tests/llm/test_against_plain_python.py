@@ -148,6 +148,15 @@ def test_personal_data(docs, texts):
     ]
 
 
+@pytest.mark.parametrize("text, value", [  # all made up for the test
+    ("Account Number: 123456789", "123456789"), ("ACCOUNT NO 123456789", "123456789"), ("Passport No. X1234567", "X1234567"),
+    ("Social Security Number: 123-45-6789", "123-45-6789"), ("İİ Social security Nr. 123-45-6789", "123-45-6789"),
+    ("İ aCCount number 123456789", "123456789"), ("Iban: DE89 3704 0044 0532 0130 00", "DE89 3704 0044 0532 0130 00"),
+])
+def test_cues_in_any_case(text, value):
+    assert [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.find_personal_data(text) if k == 5] == [("account", value)]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for df in (exact_duplicates(none), drop_repeated_lines(none), near_duplicates(none)):
