@@ -6,12 +6,13 @@ notices, reader comments) go by their tag or by a telling word in ``class``,
 ``id`` or ``role``.  The others are judged in two passes:
 
 1. Link density, length and the density of stop words decide clear cases: long
-   running text is content, a block that is mostly links is not.
+   running text is content, a block that is mostly links is not.  On pages in a
+   language without listed stop words length and links decide alone.
 2. Blocks left undecided, short ones above all, take the label of the nearest
-   decided block, content on a tie and where nothing is decided.
+   decided block, content on a tie and where no block is surely content.
 
 If the page marks its article (``<article>`` or ``<main>``) and it has content,
-blocks outside it are left out.
+blocks outside it are left out, and have no say if some of it is surely content.
 """
 
 from __future__ import annotations
@@ -77,6 +78,9 @@ _LONG, _SHORT = 200, 70
 _MOSTLY_LINKS, _SOME_LINKS = 0.5, 0.2
 _RUNNING_TEXT = 0.1
 
+#: Least share of stop words on a page whose language is listed.
+_LISTED = 0.15
+
 
 class Block(NamedTuple):
     text: str
@@ -145,20 +149,34 @@ def blocks_of(page: str) -> Iterator[Block]:
     yield from block()
 
 
-def decided(block: Block) -> bool | None:
+def _stop_words(text: str) -> tuple[int, int]:
+    """Stop words and all words of ``text``."""
+    words = _WORDS.findall(text.lower())
+    return sum(w in _STOP_WORDS for w in words), len(words)
+
+
+def in_listed_language(blocks: list[Block]) -> bool:
+    """Whether the text outside links has the stop words of a listed language."""
+    counts = [_stop_words(b.text) for b in blocks if b.link_chars <= _MOSTLY_LINKS * len(b.text)]
+    return sum(stop for stop, _ in counts) >= _LISTED * sum(n for _, n in counts)
+
+
+def decided(block: Block, listed: bool = True) -> bool | None:
     """First pass: content, not content, or None where neighbours must tell."""
     length = len(block.text)
     linked = block.link_chars / length
     if linked > _MOSTLY_LINKS or linked > _SOME_LINKS and length < _SHORT:
         return False
-    words = _WORDS.findall(block.text.lower())
-    if length >= _SHORT and words and sum(w in _STOP_WORDS for w in words) >= _RUNNING_TEXT * len(words):
+    stop, words = _stop_words(block.text)
+    if length >= _SHORT and words and (not listed or stop >= _RUNNING_TEXT * words):
         return True if length >= _LONG or linked <= _SOME_LINKS else None
     return None
 
 
 def inherit(labels: list[bool | None]) -> list[bool]:
-    """Second pass: undecided blocks take the nearest decided label."""
+    """Second pass: undecided blocks take the nearest decided label, or are content where no block is."""
+    if True not in labels:
+        return [label is None for label in labels]
     far = len(labels) + 1
 
     def distances(order: range, label: bool) -> list[int]:
@@ -176,7 +194,10 @@ def inherit(labels: list[bool | None]) -> list[bool]:
 
 def main_text_of(page: str) -> str:
     blocks = list(blocks_of(page))
-    kept = [b for b, stays in zip(blocks, inherit([decided(b) for b in blocks])) if stays]
+    listed = in_listed_language(blocks)
+    if any(b.in_article and decided(b, listed) for b in blocks):
+        blocks = [b for b in blocks if b.in_article]
+    kept = [b for b, stays in zip(blocks, inherit([decided(b, listed) for b in blocks])) if stays]
     if any(b.in_article for b in kept):
         kept = [b for b in kept if b.in_article]
     return "\n".join(b.text for b in kept)

@@ -27,9 +27,21 @@ def test_article_alone_is_kept():
 def test_undecided_blocks_take_the_nearest_label():
     assert inherit([None, True, None, None, None, False, None]) == [True, True, True, True, False, False, False]
     assert inherit([None, None]) == [True, True]
+    assert inherit([None, False, None]) == [True, False, True]
     assert inherit([]) == []
 
 
+LINKS = '<div><a href="/">One link and</a> <a href="/b">another</a></div>'
+
+
+@pytest.mark.parametrize("text", ["Это длинный текст статьи о погоде и людях. " * 9, "这是一篇关于天气和人们的长文章。" * 20, "A short line."])
+def test_link_blocks_do_not_empty_a_page(text):
+    for page in (f"{LINKS}<p>{text}</p>{LINKS}", f"{LINKS}<article>{LINKS}<p>{text}</p></article>"):
+        assert main_text_of(page) == text.strip()
+    title = f"{LINKS}<article><h1>Title</h1><p>Monday</p><p>{LONG}</p></article>"
+    assert main_text_of(title) == f"Title\nMonday\n{LONG}"
+
+
 @pytest.mark.parametrize("page", [None, "", " ", "<p></p>", "<script>only code", "<nav>menu</nav>"])
 def test_pages_without_text(spark, page):
     row = spark.createDataFrame([(page, "x")], "html string, text string").select(main_text(F.col("html")).alias("t")).first()
