@@ -3,7 +3,10 @@
 A page is cut into blocks at its block-level tags.  Blocks in parts that are
 never the article (menus, site headers, footers, sidebars, forms, adverts,
 notices, reader comments) go by their tag or by a telling word in ``class``,
-``id`` or ``role``.  The others are judged in two passes:
+``id`` or ``role``.  A form, or a part named for a layout such as
+"content-sidebar-wrap", can also wrap the whole page: an article marked inside it
+counts as outside, and its other text stays if there is no sure content without it.
+The remaining blocks are judged in two passes:
 
 1. Link density, length and the density of stop words decide clear cases: long
    running text is content, a block that is mostly links is not.  On pages in a
@@ -18,6 +21,8 @@ blocks outside it are left out, and have no say if some of it is surely content.
 from __future__ import annotations
 
 import html
+import itertools
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -50,7 +55,7 @@ _PARTS = frozenset(
     "article aside blockquote center details dialog div dl figure footer form header main menu nav ol section table ul".split()
 )
 _ARTICLE = frozenset(("article", "main"))
-_NEVER_CONTENT = frozenset("aside dialog footer form menu nav".split())
+_NEVER_CONTENT = frozenset("aside dialog footer menu nav".split())
 
 #: Words in class, id or role that mark a part as no content.
 _TELLING = frozenset(
@@ -60,9 +65,15 @@ _TELLING = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe tags teaser toolbar widget".split()
 )
 
-#: First words of names that describe a layout, as in "has-sidebar".
+#: Words before a telling word that make a name describe a layout, as in "page-with-sidebar".
 _ABOUT_LAYOUT = frozenset("has no with without".split())
 
+#: Telling words that, in a name of several words, can also stand for a wrapper of the page.
+_WRAPPING = frozenset("form sidebar".split())
+
+#: How many possible wrappers a part counts as that is never content.
+_NEVER = math.inf
+
 #: Common function words of English, German, French, Spanish, Italian, Portuguese and Dutch.
 _STOP_WORDS = frozenset(
     "a an and are as at be by for from have he his in is it not of on or that the they this to was we were which with you "
@@ -86,34 +97,39 @@ class Block(NamedTuple):
     text: str
     link_chars: int
     in_article: bool
+    wrappers: int = 0
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
+def _wrappers(name: str, attributes: str, in_article: bool) -> float:
+    """0 for an ordinary part, 1 for one that is an aside or wraps the page, ``_NEVER`` for an aside."""
     if name in _ARTICLE or name == "header" and in_article:
         words = {"comment", "comments", "related", "teaser", "promo", "sponsored"}
     else:
         words = _TELLING
     if name in _NEVER_CONTENT or name == "header" and not in_article:
-        return True
+        return _NEVER
+    found = int(name == "form")
     for value in _NAMES.findall(attributes):
         for own in map(_NAME_WORDS.findall, value.lower().split()):
-            if own and own[0] not in _ABOUT_LAYOUT and not words.isdisjoint(own):
-                return True
-    return False
+            telling = words.intersection(itertools.takewhile(lambda w: w not in _ABOUT_LAYOUT, own))
+            if telling and (len(own) == 1 and name != "form" or not telling <= _WRAPPING):
+                return _NEVER
+            found = found or int(bool(telling))
+    return found
 
 
 def blocks_of(page: str) -> Iterator[Block]:
     """Blocks with text, in page order, without those in parts that are never content."""
-    parts: list[tuple[str, bool, bool]] = []  # open parts: name, whether in an aside, whether in an article
+    parts: list[tuple[str, float, bool]] = []  # open parts: name, possible wrappers around, whether in an article
     pieces: list[str] = []
-    links, in_link, aside, article, skipped, at = 0, False, False, False, False, 0
+    links, in_link, wrappers, article, skipped, at = 0, False, 0, False, False, 0
 
     def block() -> Iterator[Block]:
         nonlocal links
         text = " ".join("".join(pieces).split())
         pieces.clear()
-        if text and not aside and not skipped:
-            yield Block(text, links, article)
+        if text and wrappers < _NEVER and not skipped:
+            yield Block(text, links, article, wrappers)
         links = 0
 
     while True:
@@ -139,13 +155,14 @@ def blocks_of(page: str) -> Iterator[Block]:
         if name in _INLINE:
             continue
         yield from block()
-        skipped = not closing and name not in _PARTS and _is_aside(name, tag[3], article)
+        skipped = not closing and name not in _PARTS and _wrappers(name, tag[3], article) > 0
         if name in _PARTS:
             if not closing:
-                parts.append((name, aside or _is_aside(name, tag[3], article), article or name in _ARTICLE))
+                around = 0 if name in _ARTICLE and wrappers < _NEVER else wrappers
+                parts.append((name, around + _wrappers(name, tag[3], article), article or name in _ARTICLE))
             elif (depth := next((i for i in range(len(parts) - 1, -1, -1) if parts[i][0] == name), None)) is not None:
                 del parts[depth:]
-            _, aside, article = parts[-1] if parts else ("", False, False)
+            _, wrappers, article = parts[-1] if parts else ("", 0, False)
     yield from block()
 
 
@@ -193,11 +210,16 @@ def inherit(labels: list[bool | None]) -> list[bool]:
 
 
 def main_text_of(page: str) -> str:
-    blocks = list(blocks_of(page))
-    listed = in_listed_language(blocks)
-    if any(b.in_article and decided(b, listed) for b in blocks):
-        blocks = [b for b in blocks if b.in_article]
-    kept = [b for b, stays in zip(blocks, inherit([decided(b, listed) for b in blocks])) if stays]
+    found = list(blocks_of(page))
+    listed = in_listed_language(found)
+    judged = [(b, decided(b, listed)) for b in found]
+    outside = [x for x in judged if not x[0].wrappers]
+    if not any(b.in_article or label for b, label in outside):
+        least = min((b.wrappers for b, label in judged if label), default=0)
+        outside = [x for x in judged if x[0].wrappers <= least]
+    if any(b.in_article and label for b, label in outside):
+        outside = [x for x in outside if x[0].in_article]
+    kept = [b for (b, _), stays in zip(outside, inherit([label for _, label in outside])) if stays]
     if any(b.in_article for b in kept):
         kept = [b for b in kept if b.in_article]
     return "\n".join(b.text for b in kept)

@@ -42,6 +42,17 @@ def test_link_blocks_do_not_empty_a_page(text):
     assert main_text_of(title) == f"Title\nMonday\n{LONG}"
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<form id="aspnetForm" action="./">', "</form>"), ('<form class="form">', "</form>"), ('<div class="content-sidebar-wrap">', "</div>"),
+    ('<div class="page-with-sidebar">', "</div>"), ('<form><div id="content-sidebar-wrap">', "</div></form>"),
+])
+def test_wrapper_of_the_whole_page(start, end):
+    menu, aside = "<nav>Menu</nav>", f'<div class="sidebar"><p>{LONG}</p></div>'
+    comments = f'<article class="comment"><p>{LONG}</p></article><div class="related"><article><p>{LONG}</p></article></div>'
+    for body in (f"<article><h1>Title</h1><p>{LONG}</p></article>", f"<main><h1>Title</h1><p>{LONG}</p></main>", f"<div><h1>Title</h1><p>{LONG}</p></div>"):
+        assert main_text_of(f"<body>{start}{menu}{body}{aside}{comments}{end}") == f"Title\n{LONG}"
+
+
 @pytest.mark.parametrize("page", [None, "", " ", "<p></p>", "<script>only code", "<nav>menu</nav>"])
 def test_pages_without_text(spark, page):
     row = spark.createDataFrame([(page, "x")], "html string, text string").select(main_text(F.col("html")).alias("t")).first()
