@@ -182,7 +182,7 @@ def decided(block: Block, listed: bool = True) -> bool | None:
     """First pass: content, not content, or None where neighbours must tell."""
     length = len(block.text)
     linked = block.link_chars / length
-    if linked > _MOSTLY_LINKS or linked > _SOME_LINKS and length < _SHORT:
+    if linked > _MOSTLY_LINKS:
         return False
     stop, words = _stop_words(block.text)
     if length >= _SHORT and words and (not listed or stop >= _RUNNING_TEXT * words):

@@ -42,6 +42,11 @@ def test_link_blocks_do_not_empty_a_page(text):
     assert main_text_of(title) == f"Title\nMonday\n{LONG}"
 
 
+def test_short_blocks_with_a_link_stay_in_the_article():
+    page = f'<article><p>{LONG}</p><h2>More</h2><p>See <a href="/r">the full report</a> for details.</p><h2>End</h2><p>{LONG}</p></article>'
+    assert main_text_of(page) == f"{LONG}\nMore\nSee the full report for details.\nEnd\n{LONG}"
+
+
 @pytest.mark.parametrize("start, end", [
     ('<form id="aspnetForm" action="./">', "</form>"), ('<form class="form">', "</form>"), ('<div class="content-sidebar-wrap">', "</div>"),
     ('<div class="page-with-sidebar">', "</div>"), ('<form><div id="content-sidebar-wrap">', "</div></form>"),
