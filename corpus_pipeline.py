@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marksman.llm.decontamination import benchmark_passages
 from marksman.llm.exact_dedup import exact_duplicates
-from marksman.llm.queries import id_bucket, token_digests
+from marksman.llm.queries import id_bucket, tokens
 from marksman.llm.simhash import near_duplicates
 from marksman.llm.toxicity import toxicity, train_toxicity
 from marksman.operators.scale import broadcast_if_small, materialize, new_run_dir
@@ -48,8 +48,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token counts and digests of the documents that are left."""
-    return token_digests(docs)
+    """Token ids of the documents that are left, with their count and digests."""
+    return tokens(docs)
 
 
 STAGES = [

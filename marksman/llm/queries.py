@@ -102,16 +102,16 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as digests."""
-    return token_digests(_table(spark, tables_dir, "documents"))
+    return tokens(_table(spark, tables_dir, "documents")).drop("ids")
 
 
-def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id``, number and digest of the token ids, digest of the decoded bytes."""
+def tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id``, number and digest of the token ids, digest of the decoded bytes, and the ``ids`` themselves."""
     ranks = byte_bpe.read_rank_file(rank_file_path(tokenizer_dir))
     return docs.select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("found")).select("doc_id", "found.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), "ids",
     )
 
 

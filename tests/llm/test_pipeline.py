@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from marksman.llm import byte_bpe, queries
 
 
 def test_each_stage_drops_its_own(spark, tmp_path):
@@ -26,5 +29,9 @@ def test_each_stage_drops_its_own(spark, tmp_path):
     assert left[0] == set(range(n))
     assert left[1] == left[0] - {3, 20, n - 2}
     assert left[3] == left[2] - {22}
-    tokens = corpus_pipeline.run(spark, str(tmp_path))
-    assert {r["doc_id"] for r in tokens.collect()} == left[3]
+    ranks = byte_bpe.read_rank_file(queries.rank_file_path())
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).select("*", byte_bpe.decode(F.col("ids"), ranks).alias("bytes")).collect()
+    assert {r["doc_id"] for r in tokens} == left[3]
+    for r in tokens:
+        assert len(r["ids"]) == r["n_tokens"]
+        assert bytes(r["bytes"]).decode() == (dict(rows)[r["doc_id"]] or "")
