@@ -6,10 +6,10 @@ are and get back a bitmap of the lines to drop.
 
 1. Each document gives one occurrence per distinct key (its hash, the document
    and the positions).
-2. Occurrences are range-partitioned by hash and document and sorted, largest
-   document first.  A key that fills a third of the documents spans many
-   partitions; each reads its stretch in order and passes on only the first
-   document it met and a count.
+2. Occurrences are range-partitioned by hash and document, sorted and written
+   once, so a key that fills a third of the documents spans many partitions.
+   Two hash aggregates, per key and document and then per key, give each key's
+   first document (that with the largest id) and its number of documents.
 3. Documents other than a key's first lose the key's lines.  Their positions
    become a sparse bitmap per document: 64 lines a word, untouched words left
    out.
