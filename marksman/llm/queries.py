@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksman.llm import byte_bpe, personal_data as pii
+from marksman.llm.collocations import collocations
 from marksman.llm.decontamination import benchmark_passages
 from marksman.llm.exact_dedup import exact_duplicates
+from marksman.llm.importance import importance_resample
 from marksman.llm.language_id import language_of, language_profiles
 from marksman.llm.licenses import license_notices
 from marksman.llm.line_dedup import drop_repeated_lines
 from marksman.llm.main_text import main_text
+from marksman.llm.sharding import interleaved_shards
 from marksman.llm.simhash import hex_digits, near_duplicates
 from marksman.llm.text import whole_text, words
 from marksman.llm.toxicity import toxicity, train_toxicity
@@ -145,3 +148,24 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles = language_profiles(docs.where(id_bucket(3) != 1))
     found = docs.select("doc_id", (id_bucket(3) == 1).alias("held_out"), language_of(F.col("text"), profiles).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of two and three words that stand together most in each language."""
+    return collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document, eight in all, each with the corpus's mixture of sources."""
+    content = whole_text().cast("binary")
+    sized = _table(spark, tables_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(content) + 1).cast("long").alias("size"), F.crc32(content).alias("text_crc32")
+    )
+    return interleaved_shards(sized, shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document is like the benchmark, and the tenth drawn by that."""
+    return importance_resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

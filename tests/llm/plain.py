@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import string
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
@@ -106,3 +109,48 @@ def base_spans(text: str | None) -> list[tuple[int, int, int]]:
         if 9 <= len(re.sub(r"[^0-9]", "", m[0])) <= 15:
             found.append((m.start(), 3, m.end()))
     return sorted(found)
+
+
+def collocations(rows: list[tuple[str | None, str | None]], min_count: int = 10, top: int = 2000) -> list[tuple]:
+    """(lang, rank, phrase, a, l, r, n, score) of the phrases of two and three words in (lang, text) rows."""
+    counts, totals = defaultdict(Counter), Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(_UPPER)):
+            own = re.findall(r"[^\x20\x09]+", piece)
+            totals[lang] += len(own)
+            counts[lang].update(tuple(own[i : i + k]) for k in (1, 2, 3) for i in range(len(own) - k + 1))
+    out = []
+    for lang, f in counts.items():
+        candidates = {p: a for p, a in f.items() if len(p) > 1 and a >= min_count}
+        gone = {part for p, a in candidates.items() if len(p) == 3 for part in (p[:2], p[1:]) if 100 * a >= 50 * f[part]}
+        best = []
+        for p in candidates.keys() - gone:
+            a = f[p]
+            score, _, left, right = min((10**6 * a * a // (f[p[:k]] * f[p[k:]]), k, f[p[:k]], f[p[k:]]) for k in range(1, len(p)))
+            best.append((-score, -a, " ".join(p).encode(), left, right))
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(best)[:top], 1):
+            out.append((lang, rank, phrase.decode(), -a, left, right, totals[lang], -score))
+    return sorted(out)
+
+
+def importance(docs: dict[int, str | None], target: list[str | None], max_words: int = 1, buckets: int = 10_000, percent: int = 10, min_words: int = 20) -> dict[int, tuple]:
+    """(n_features, weight, score, rank) per document."""
+
+    def features(text: str | None) -> list[int]:
+        own = words(text)
+        runs = (" ".join(own[i : i + k]) for k in range(1, max_words + 1) for i in range(len(own) - k + 1))
+        return [zlib.crc32(run.encode()) % buckets for run in runs]
+
+    own = {d: features(text) for d, text in docs.items()}
+    corpus, wanted = Counter(b for f in own.values() for b in f), Counter(b for text in target for b in features(text))
+    s, t = corpus.total() + buckets, wanted.total() + buckets
+    out = {}
+    for d, f in own.items():
+        gain = sum(math.floor(1000 * math.log((wanted[b] + 1) * s / ((corpus[b] + 1) * t))) for b in f)
+        weight = gain // len(f) if f else 0
+        h = int(sha256(f"2024:{d}")[:8], 16)
+        out[d] = (len(f), weight, weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 4294967296))))
+    eligible = sorted((-out[d][2], d) for d, text in docs.items() if len(words(text)) >= min_words)
+    ranks = {d: rank for rank, (_, d) in enumerate(eligible[: percent * len(eligible) // 100], 1)}
+    return {d: (*found, ranks.get(d)) for d, found in out.items()}
