@@ -35,9 +35,14 @@ def rounded_mean(total: Column, n: Column, scale: int) -> Column:
 
 
 def plain_number_text(c: str | Column) -> Column:
-    """Shortest decimal text of a number: ``23.0`` -> ``'23'``, ``23.50`` -> ``'23.5'``."""
+    """Decimal text of a number of any size without needless zeros: ``23.0`` -> ``'23'``, ``1.5E20`` -> ``'150000000000000000000'``."""
     text = _col(c).cast("string")
-    # very large and very small doubles are written with an exponent
-    plain = F.when(text.contains("E"), F.coalesce(text.try_cast("decimal(38,18)").cast("string"), text)).otherwise(text)
-    trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
-    return F.when(plain.contains("E"), plain).otherwise(trimmed)
+    # very large and very small doubles are written as digits and a power of ten
+    parts = r"(-?)([0-9])\.([0-9]+)E(-?[0-9]+)"
+    digits = F.concat(F.regexp_extract(text, parts, 2), F.regexp_extract(text, parts, 3))
+    power = F.regexp_extract(text, parts, 4).try_cast("int")
+    large = F.concat(F.rpad(digits, power + 1, "0"), F.lit("."), F.substring(digits, power + 2, F.length(digits)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    written_out = F.concat(F.regexp_extract(text, parts, 1), F.when(power < 0, small).otherwise(large))
+    plain = F.when(text.rlike(parts), written_out).otherwise(text)
+    return F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")

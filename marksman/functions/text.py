@@ -33,4 +33,4 @@ def over_width(c: str | Column, width: int) -> Column:
 
 def strip_enclosing_quotes(c: str | Column) -> Column:
     """Drop one pair of double quotes that encloses the whole field."""
-    return F.regexp_replace(_col(c), r'^"(.*)"$', "$1")
+    return F.regexp_replace(_col(c), r'(?s)\A"(.*)"\z', "$1")

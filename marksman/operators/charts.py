@@ -9,10 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marksman.functions.bins import Bins, bin_of, equal_bins, lower_edge
 from marksman.functions.numeric import plain_number_text
+from marksman.operators.stats import interpolated_quantiles, ranked_values
 
 
 def cohort_crosstabs(df: DataFrame, cohort_col: str, cohorts: Sequence[str],
@@ -42,47 +44,45 @@ def cohort_crosstabs(df: DataFrame, cohort_col: str, cohorts: Sequence[str],
     )
 
 
+def _finite(col: str) -> Column:
+    """The column as doubles; numbers too large for one, which no axis can hold, become null."""
+    x = F.col(col).cast("double")
+    return F.when(F.abs(x) < math.inf, x)
+
+
+def _axes(df: DataFrame, cols: Sequence[str], bins: int) -> dict[str, Bins]:
+    """Bins of each column over its finite values; columns without any are left out."""
+    found = df.agg(*[F.struct(F.min(_finite(c)).alias("lowest"), F.max(_finite(c)).alias("highest")).alias(c) for c in cols]).first()
+    return {c: equal_bins(found[c]["lowest"], found[c]["highest"], bins) for c in cols if found[c]["lowest"] is not None}
+
+
 def histogram_equal_width(df: DataFrame, col: str, bins: int = 100) -> DataFrame:
     """Equal-width bins from min to max, last bin closed, empty bins kept.
 
-    Bin indexes are computed exactly: values are taken as decimals (their
-    shortest text) and ``bins * (x - a) div (b - a)`` is an integral decimal
-    division.  If min equals max the range is widened by 0.5 each side.
-    Density is ``n_in_bin / (n * width)``.
+    Values are placed exactly, whatever their size and number of decimals.  If
+    min equals max the range is widened by 0.5 each side.  Density is
+    ``n_in_bin / (n * width)``.  Null and infinite values are in no bin.
     """
     spark = df.sparkSession
-    x = F.col(col).cast("decimal(30,10)")
-    vals = df.select(x.alias("x")).where(F.col("x").isNotNull())
-    stats = vals.agg(F.min("x").alias("a"), F.max("x").alias("b"), F.count(F.lit(1)).alias("n"))
-    widen = F.col("a") == F.col("b")
-    half = F.lit(0.5).cast("decimal(30,10)")
-    bounds = stats.select(
-        F.when(widen, F.col("a") - half).otherwise(F.col("a")).cast("decimal(30,10)").alias("lo"),
-        F.when(widen, F.col("b") + half).otherwise(F.col("b")).cast("decimal(30,10)").alias("hi"),
-        "n",
-    )
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    n = bounds.select("n").scalar()
-    scaled = vals.select(
-        (F.lit(bins) * (F.col("x") - lo)).alias("_num"), (hi - lo).alias("_den")
-    )
-    idx = F.least(F.expr("_num div _den"), F.lit(bins - 1))
-    counts = scaled.groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n_in_bin"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    width = (hi - lo).cast("double") / F.lit(float(bins))
-    lower = lo.cast("double") + F.col("bin") * width
-    out = (
-        grid.join(F.broadcast(counts), "bin", "left")  # at most `bins` rows
+    axis = _axes(df, [col], bins).get(col)
+    if axis is None:
+        return spark.createDataFrame([], "bin int, lower double, upper double, n_in_bin bigint, density double")
+    x = _finite(col)
+    counts = df.where(x.isNotNull()).groupBy(bin_of(x, axis).alias("bin")).agg(F.count(F.lit(1)).alias("n_in_bin"))
+    n = counts.agg(F.sum("n_in_bin")).scalar()
+    lower = lower_edge(F.col("bin"), axis)
+    return (
+        spark.range(bins)
+        .select(F.col("id").cast("int").alias("bin"))
+        .join(F.broadcast(counts), "bin", "left")  # at most `bins` rows
         .select(
             "bin",
             lower.alias("lower"),
-            (lower + width).alias("upper"),
+            (lower + F.lit(axis.width)).alias("upper"),
             F.coalesce(F.col("n_in_bin"), F.lit(0)).cast("bigint").alias("n_in_bin"),
         )
-        .withColumn("density", F.col("n_in_bin") / (n * width))
+        .withColumn("density", F.col("n_in_bin") / (n * F.lit(axis.width)))
     )
-    return out.where(n > 0)
 
 
 def kernel_density(df: DataFrame, col: str, points: int = 200, cut: float = 3.0) -> DataFrame:
@@ -156,37 +156,19 @@ def box_stats(df: DataFrame, cols: Sequence[str], whis: float = 1.5) -> DataFram
     """Per column: interpolated quartiles, whiskers at the most extreme values
     within ``whis`` IQR of the box, and the count of values beyond them.
 
-    Columns are unpivoted to ``(column_name, v)``.  Pass 1 aggregates exact
-    percentiles per column; its result (one row per column, a proven bound)
-    is broadcast back to the long rows for pass 2's conditional min, max and
-    count.
+    The rows are read once, to count equal values.  Quartiles, whiskers and outliers
+    come from these counts.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
-    long = df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("v").isNotNull())
-    quartiles = long.groupBy("column_name").agg(
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
-    ).select(
-        "column_name",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-    )
+    counts = ranked_values(df, cols)
+    q = interpolated_quantiles(counts, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
-    fenced = long.join(F.broadcast(quartiles), "column_name").withColumns(
-        {"_lf": F.col("q1") - F.lit(whis) * iqr, "_hf": F.col("q3") + F.lit(whis) * iqr}
-    )
-    whiskers = fenced.groupBy("column_name", "q1", "median", "q3").agg(
-        F.min(F.when(F.col("v") >= F.col("_lf"), F.col("v"))).alias("whisker_low"),
-        F.max(F.when(F.col("v") <= F.col("_hf"), F.col("v"))).alias("whisker_high"),
-    )
-    counted = fenced.join(F.broadcast(whiskers.select("column_name", "whisker_low", "whisker_high")), "column_name")
-    outliers = counted.groupBy("column_name").agg(
-        F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high"))).alias("outliers")
-    )
-    out = quartiles.join(whiskers.select("column_name", "whisker_low", "whisker_high"), "column_name", "left")
-    return out.join(outliers, "column_name", "left").select(
-        "column_name", "q1", "median", "q3", "whisker_low", "whisker_high",
-        F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),
+    fenced = counts.join(F.broadcast(q), "column_name")  # one row per column
+    inside = F.col("v").between(F.col("q1") - F.lit(whis) * iqr, F.col("q3") + F.lit(whis) * iqr)
+    # the box lies inside the fences, so values beyond a whisker are those outside the fences
+    return fenced.groupBy("column_name", "q1", "median", "q3").agg(
+        F.min(F.when(inside, F.col("v"))).alias("whisker_low"),
+        F.max(F.when(inside, F.col("v"))).alias("whisker_high"),
+        F.sum(F.when(inside, F.lit(0)).otherwise(F.col("n"))).cast("bigint").alias("outliers"),
     )
 
 
@@ -202,6 +184,32 @@ def scatter_points(df: DataFrame, xs: Sequence[str], y: str) -> DataFrame:
     )
 
 
+def scatter_grid(df: DataFrame, xs: Sequence[str], y: str, cells: int = 100) -> DataFrame:
+    """Rows per cell of a grid of ``cells`` by ``cells`` over each x column and ``y``.
+
+    The grid bounds the result, however many distinct points there are.  Axes are cut
+    as in ``histogram_equal_width``; cells without rows are left out, and so are rows
+    with a null or infinite coordinate.
+    """
+    axes = _axes(df, [*xs, y], cells)
+    schema = "x_name string, x_bin int, y_bin int, x_lower double, y_lower double, n bigint"
+    plots = [
+        F.struct(F.lit(x).alias("x_name"), bin_of(_finite(x), axes[x]).alias("x_bin"), _finite(x).isNotNull().alias("drawn"))
+        for x in xs if x in axes
+    ]
+    if not plots or y not in axes:
+        return df.sparkSession.createDataFrame([], schema)
+    counted = (
+        df.where(_finite(y).isNotNull())
+        .select(F.explode(F.array(*plots)).alias("p"), bin_of(_finite(y), axes[y]).alias("y_bin"))
+        .where("p.drawn")
+        .groupBy("p.x_name", "p.x_bin", "y_bin")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    x_lower = F.coalesce(*[F.when(F.col("x_name") == x, lower_edge(F.col("x_bin"), axes[x])) for x in xs if x in axes])
+    return counted.select("x_name", "x_bin", "y_bin", x_lower.alias("x_lower"), lower_edge(F.col("y_bin"), axes[y]).alias("y_lower"), "n")
+
+
 def index_profile(positioned: DataFrame, position_col: str, col: str, bucket: int) -> DataFrame:
     """Count, min, mean and max of ``col`` per block of ``bucket`` consecutive
     positions (1-based ``position_col``)."""
@@ -218,5 +226,3 @@ def index_profile(positioned: DataFrame, position_col: str, col: str, bucket: in
 def bar_values(df: DataFrame, by: str, col: str, out: str) -> DataFrame:
     """Mean of ``col`` per ``by`` value, ordered by ``by``."""
     return df.groupBy(by).agg(F.avg(F.col(col).cast("double")).alias(out)).orderBy(F.col(by).asc_nulls_first())
-
-

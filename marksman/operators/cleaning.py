@@ -121,17 +121,6 @@ def band_scores(df: DataFrame, col: str, out: str, edges: Sequence[float], label
     return df.withColumn(out, band(col, edges, labels, default))
 
 
-def select_by_type(df: DataFrame, kind: str) -> DataFrame:
-    """The numeric (``kind='numeric'``) or text (``'categorical'``) columns."""
-    if kind == "numeric":
-        keep = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    elif kind == "categorical":
-        keep = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    else:
-        raise ValueError("kind is 'numeric' or 'categorical'")
-    return df.select(*keep)
-
-
 def column_kinds(df: DataFrame) -> list[tuple[str, int, str]]:
     """``(name, position, kind)`` for the numeric and text columns of ``df``."""
     out = []
@@ -141,8 +130,3 @@ def column_kinds(df: DataFrame) -> list[tuple[str, int, str]]:
         elif isinstance(f.dataType, StringType):
             out.append((f.name, i, "categorical"))
     return out
-
-
-def filter_cohort(df: DataFrame, col: str, value: str) -> DataFrame:
-    """Exact, case-sensitive subset."""
-    return df.where(F.col(col) == F.lit(value))

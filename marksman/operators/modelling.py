@@ -89,11 +89,6 @@ def star_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> D
     return fact.join(dim, fact[fact_key] == dim[dim_key], "inner")
 
 
-def dedupe_keep_min(df: DataFrame, attrs: Sequence[str], key: str) -> DataFrame:
-    """Keep the lowest ``key`` per attribute tuple; nulls group together."""
-    return df.groupBy(*attrs).agg(F.min(key).alias(key)).select(key, *attrs)
-
-
 def merge_on_attributes(left: DataFrame, right: DataFrame, by: Sequence[str],
                         suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """Inner many-to-many join where every ``by`` column is equal, null equal to

@@ -6,12 +6,15 @@ can be written as tables and read by people or by alerting.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from marksman.operators.scale import broadcast_if_small, materialize, new_run_dir
+
 
 def duplicate_keys(df: DataFrame, attrs: Sequence[str]) -> DataFrame:
     """Attribute tuples held by more than one row, with their count; nulls group together."""
@@ -21,17 +24,23 @@ def duplicate_keys(df: DataFrame, attrs: Sequence[str]) -> DataFrame:
 def orphan_keys(fact: DataFrame, keys: Mapping[str, DataFrame], id_col: str) -> DataFrame:
     """``(key_name, id)`` for every fact row whose key is null or matches no
     dimension key.  ``keys`` maps a fact key column to a one-column frame of the
-    dimension's keys.  One anti join covers all keys: the fact is exploded into
-    ``(key_name, key)`` pairs and anti-joined to the union of dimension keys."""
+    dimension's keys.
+
+    Facts stay where they are.  The distinct keys that they use, counted before they travel,
+    are compared with the dimensions; what is left, normally nothing, marks the facts.
+    """
+    spark = fact.sparkSession
     names = list(keys)
     pairs = F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(k).cast("bigint").alias("key")) for k in names])
-    fact_keys = fact.select(id_col, F.explode(pairs).alias("p")).select(id_col, "p.key_name", "p.key")
-    dim_keys = None
-    for k in names:
-        d = keys[k]
-        part = d.select(F.lit(k).alias("key_name"), F.col(d.columns[0]).cast("bigint").alias("key"))
-        dim_keys = part if dim_keys is None else dim_keys.unionByName(part)
-    return fact_keys.join(dim_keys, ["key_name", "key"], "left_anti").select("key_name", id_col)
+    known = functools.reduce(DataFrame.unionByName, [
+        d.select(F.lit(k).alias("key_name"), F.col(d.columns[0]).cast("bigint").alias("key")) for k, d in keys.items()
+    ])
+    used = fact.select(F.explode(pairs).alias("p")).select("p.*").where("key IS NOT NULL").distinct()
+    unknown = materialize(used.join(known, ["key_name", "key"], "left_anti"), new_run_dir(spark, "orphan_keys"))
+    marked = unknown.withColumn("orphan", F.lit(True))
+    used_by = fact.select(id_col, F.explode(pairs).alias("p")).select(id_col, "p.key_name", "p.key")
+    found = used_by.join(broadcast_if_small(marked), ["key_name", "key"], "left")
+    return found.where(F.col("key").isNull() | F.col("orphan")).select("key_name", id_col)
 
 
 def domain_violations(df: DataFrame, non_negative: Sequence[str], allowed: Mapping[str, Sequence]) -> DataFrame:
@@ -56,18 +65,6 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def null_counts(df: DataFrame, cols: Sequence[str] | None = None, name: str = "nulls") -> DataFrame:
-    """``(column_name, <name>)``: null count per column, from one aggregate."""
-    cols = list(cols or df.columns)
-    wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    return _columns_to_rows(wide, cols, name)
-
-
-def _columns_to_rows(wide: DataFrame, cols: Sequence[str], value: str) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias(value)) for c in cols])
-    return wide.select(F.explode(pairs).alias("p")).select("p.column_name", f"p.{value}")
-
-
 def table_info(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Shape and, per column, position, type name and non-null count."""
     cols = list(cols or df.columns)

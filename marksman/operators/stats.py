@@ -9,13 +9,14 @@ for unbounded columns use the ``approx`` variants (``percentile_approx``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marksman.functions.numeric import correlation
+from marksman.operators.scale import materialize, new_run_dir
 
 
 def mean_value(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -46,6 +47,50 @@ def lower_median(col: str):
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{col}`)")
 
 
+def ranked_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``column_name``, value ``v``, its count ``n`` and how many rows lie ``before`` it, per column.
+
+    Equal values are counted before they travel.  The counts are range-partitioned, so a
+    column with any number of distinct values spreads over many tasks; each partition adds
+    one subtotal per column.  Nulls are left out.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
+    counts = df.select(F.explode(pairs).alias("p")).where("p.v IS NOT NULL").groupBy("p.column_name", "p.v").agg(F.count("*").alias("n"))
+    order = ["column_name", "v"]
+    spread = counts.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    stored = materialize(spread, new_run_dir(df.sparkSession, "ranked_values"))
+
+    def earlier(window) -> Column:
+        return F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    parts = stored.groupBy("column_name", "part").agg(F.sum("n").alias("n"))
+    offsets = parts.select("column_name", "part", earlier(Window.partitionBy("column_name").orderBy("part")).alias("offset"))
+    within = earlier(Window.partitionBy("column_name", "part").orderBy("v"))
+    # one row per column and partition
+    return (
+        stored.withColumn("within", within)
+        .join(F.broadcast(offsets), ["column_name", "part"])
+        .select("column_name", "v", "n", (F.col("within") + F.col("offset")).alias("before"))
+    )
+
+
+def interpolated_quantiles(ranked: DataFrame, probs: Mapping[str, float]) -> DataFrame:
+    """``column_name`` and one linearly interpolated quantile per name, searched by rank in ``ranked_values``."""
+    totals = ranked.groupBy("column_name").agg(F.sum("n").alias("total"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("before") <= rank) & (rank < F.col("before") + F.col("n")), F.col("v")))
+
+    found, out = [], []
+    for name, p in probs.items():
+        place = (F.col("total") - 1) * F.lit(p)
+        found += [at(F.floor(place)).alias(f"{name}_low"), at(F.ceil(place)).alias(f"{name}_high"), F.max(place - F.floor(place)).alias(f"{name}_part")]
+        low, high, part = (F.col(f"{name}_{x}") for x in ("low", "high", "part"))
+        out.append(F.when(low == high, low).otherwise((1 - part) * low + part * high).alias(name))
+    # one row per column
+    return ranked.join(F.broadcast(totals), "column_name").groupBy("column_name").agg(*found).select("column_name", *out)
+
+
 def frequency_table(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
     """``(measure, value, n)`` for several columns from one scan, ordered by
     measure and value."""

@@ -127,14 +127,21 @@ def _over_complete_rows(*columns: str) -> Callable[..., Callable[..., DataFrame]
 # --------------------------------------------------------------------------- ingest
 
 
+def ingest(parsed: uploads.Parsed, target: str) -> DataFrame:
+    """Store accepted lines in ``target``/rows and those set aside in ``target``/quarantine, from one parse."""
+    judged = parsed.stored(f"{target}/judged")
+    materialize(judged.rejected, f"{target}/quarantine")
+    return materialize(judged.rows, f"{target}/rows")
+
+
 def score_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of the uploaded factors files."""
-    return parsed_factors(spark, tables_dir).rows
+    """Typed rows of the uploaded factors files, stored beside the lines that were set aside."""
+    return ingest(parsed_factors(spark, tables_dir), new_run_dir(spark, "factors_ingest"))
 
 
 def course_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of the uploaded course files."""
-    return uploads.parse_course_lines(_upload_lines(spark, tables_dir)).rows
+    """Typed rows of the uploaded course files, stored beside the lines that were set aside."""
+    return ingest(uploads.parse_course_lines(_upload_lines(spark, tables_dir)), new_run_dir(spark, "course_ingest"))
 
 
 def upload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,11 +182,6 @@ def staging_rows_from_factors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def staging_from_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed factors rows conformed to the typed staging table."""
-    return staging_rows_from_factors(parsed_factors(spark, tables_dir).rows)[0]
-
-
 # --------------------------------------------------------------------------- profiles (all parsed rows)
 
 
@@ -366,6 +368,12 @@ def scatter_points(df: DataFrame) -> DataFrame:
     return charts.scatter_points(df, ["hours_studied", "sleep_hours"], "exam_score")
 
 
+@_over_complete_rows("hours_studied", "sleep_hours", "exam_score")
+def scatter_plot_grid(df: DataFrame) -> DataFrame:
+    """Study and sleep hours against exam score on a grid of 100 by 100 cells, for any number of points."""
+    return charts.scatter_grid(df, ["hours_studied", "sleep_hours"], "exam_score")
+
+
 @_over_complete_rows("line_id", "exam_score")
 def index_profile(df: DataFrame, bucket: int = 1000) -> DataFrame:
     """Exam score per block of ``bucket`` consecutive complete rows."""
@@ -387,7 +395,7 @@ PROFILES = [table_info_profile, numeric_describe, null_counts_before_after, scor
 STATISTICS = [
     notebook_group_means, gender_cohort, pair_correlations, correlation_matrix, exam_score_correlation_ranking,
     band_counts, value_shares, exam_score_linear_fit, cohort_countplots, exam_score_histogram, exam_score_density,
-    study_hours_histogram, box_plot_stats, scatter_points, index_profile, tutoring_hours_bars,
+    study_hours_histogram, box_plot_stats, scatter_points, scatter_plot_grid, index_profile, tutoring_hours_bars,
 ]
 
 
@@ -402,7 +410,7 @@ def run_exploration_job(spark: SparkSession, lines: DataFrame, target: str) -> D
     def store(name: str, rows: DataFrame) -> DataFrame:
         return materialize(rows, step.folder(target, name))
 
-    parsed = uploads.parse_factor_lines(lines)
+    parsed = uploads.parse_factor_lines(lines).stored(step.folder(target, "judged_lines"))
     store("rejected_lines", parsed.rejected)
     rows = store("factor_rows", parsed.rows)
     for profile in PROFILES:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marksman.operators import modelling
 from marksman.operators.scale import materialize, new_run_dir
+from marksman.plans.exploration import ingest
 from marksman.sources import uploads
 
 log = logging.getLogger(__name__)
@@ -34,8 +35,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _merged(mat: DataFrame, por: DataFrame, by: list[str]) -> DataFrame:
-    """All pairs equal in ``by``; logs how many there are, counted without building them."""
-    log.info("merged rows: %d", modelling.count_matches(mat, por, by).first()["matches"])
+    """All pairs equal in ``by``.  How many there are is stored first, counted without
+    building them, so that a merge that explodes shows before it runs."""
+    run_dir = new_run_dir(mat.sparkSession, "course_merge")
+    matches = materialize(modelling.count_matches(mat, por, by), f"{run_dir}/match_count").first()["matches"]
+    log.warning("merging %d pairs, counted in %s/match_count", matches, run_dir)
     return modelling.merge_on_attributes(mat, por, by)
 
 
@@ -54,23 +58,20 @@ def course_match_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def uploaded_course_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merge over course files parsed from the uploads."""
     lines = spark.read.parquet(f"{tables_dir.rstrip('/')}/upload_lines.parquet")
-    # both sides read the parsed rows: write them once so the parse runs once
-    parsed, run_dir = uploads.parse_course_lines(lines), new_run_dir(spark, "course_merge")
-    rows = materialize(parsed.rows, f"{run_dir}/course_rows")
-    log.info("rejected lines: %d", materialize(parsed.rejected, f"{run_dir}/rejected_lines").count())
+    rows = ingest(uploads.parse_course_lines(lines), new_run_dir(spark, "uploaded_courses"))
     mat = rows.where(F.col("course") == "mat").select(*COURSE_FIELDS)
     por = rows.where(F.col("course") == "por").select(*COURSE_FIELDS)
     return _merged(mat, por, MATCH_ATTRIBUTES)
 
 
-def _student_tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+def student_tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
     paths = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in ("course_mat_students", "course_por_students")]
     return [spark.read.parquet(path).select("student_id", *COURSE_FIELDS) for path in paths]
 
 
 def course_merge_by_student(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per (mathematics, language) pair with the same student identifier."""
-    mat, por = _student_tables(spark, tables_dir)
+    mat, por = student_tables(spark, tables_dir)
     return _merged(mat, por, ["student_id"])
 
 
@@ -79,7 +80,7 @@ def course_merge_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Pairs are counted from per-tuple counts and never built.
     """
-    mat, por = _student_tables(spark, tables_dir)
+    mat, por = student_tables(spark, tables_dir)
     both = [*MATCH_ATTRIBUTES, "student_id"]
 
     def pairs(by: list[str]) -> Column:

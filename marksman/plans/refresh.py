@@ -31,13 +31,16 @@ or counted twice.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marksman.functions.dates import utc_date
 from marksman.functions.encode import ordinal_code
 from marksman.functions.numeric import rounded_mean
 from marksman.operators import cleaning, modelling, quality
-from marksman.operators.scale import fits_broadcast, materialize
+from marksman.operators.scale import broadcast_if_small, fits_broadcast, materialize, new_run_dir
 from marksman.operators.versions import commit, next_step, read_last, read_table
 from marksman.plans import warehouse as wh
 from marksman.sources import records as rec
@@ -228,3 +231,54 @@ def published_counts(spark: SparkSession, target: str) -> DataFrame:
     tables["staging"] = read_table(spark, target, "staging")
     return quality.row_counts(tables)
 
+
+def refresh_by_year(spark: SparkSession, target: str, records: DataFrame) -> None:
+    """Refresh the warehouse at ``target`` with one batch of ``records`` per UTC year of arrival, oldest first."""
+    year = F.year(utc_date("loaded_at"))
+    for row in records.select(year.alias("year")).distinct().orderBy("year").collect():
+        refresh_warehouse(spark, target, records.where(year == row["year"]))
+
+
+def refreshed_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The refreshed warehouse under the names of a full build's tables."""
+    members = read_table(spark, target, "members")
+    dimensions = {table: modelling.dimension_of(members, name, key, attrs) for name, attrs, key, table in wh.DIMENSIONS}
+    return {name: dimensions[name] if name in dimensions else read_table(spark, target, name) for name in wh.PUBLISHED}
+
+
+def _without_keys(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables without surrogate keys, those of the fact replaced by the attributes they stand for."""
+    keys = {table: (key, attrs) for _, attrs, key, table in wh.DIMENSIONS} | {"dim_student": ("student_dim_id", wh.PROFILE_ATTRS)}
+    fact = tables["fact_student_performance"]
+    for table, (key, attrs) in keys.items():
+        named = tables[table].select(key, F.struct(*attrs).alias(table))
+        fact = fact.join(broadcast_if_small(named), key, "left").drop(key)
+    return {table: tables[table].drop(key) for table, (key, _) in keys.items()} | {"fact_student_performance": fact}
+
+
+def compare_warehouses(rebuilt: dict[str, DataFrame], refreshed: dict[str, DataFrame]) -> DataFrame:
+    """Per table the rows of each warehouse and those without an equal in the other
+    (``missing_rows`` of the first, ``extra_rows`` of the second), equal rows paired one to one."""
+    found = []
+    other = _without_keys(refreshed)
+    for name, rows in _without_keys(rebuilt).items():
+        sides = rows.withColumn("_side", F.lit(True)).unionByName(other[name].withColumn("_side", F.lit(False)))
+        counts = sides.groupBy(*rows.columns).agg(F.count_if("_side").alias("a"), F.count_if(~F.col("_side")).alias("b"))
+        unpaired = [F.greatest(F.col(x) - F.col(y), F.lit(0)) for x, y in ("ab", "ba")]
+        sums = zip(["rebuilt_rows", "refreshed_rows", "missing_rows", "extra_rows"], [F.col("a"), F.col("b"), *unpaired])
+        total = counts.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(out) for out, x in sums])
+        found.append(total.select(F.lit(name).alias("table_name"), "*"))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
+def warehouse_refresh_matches_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far a warehouse refreshed year by year has drifted from one built from all records at once.
+
+    Facts keep the means and outlier bounds of the batch they came with, so only facts
+    with a filled-in value or a score near the bounds can differ.
+    """
+    source, run_dir = wh.records_path(tables_dir), new_run_dir(spark, "refresh_drift")
+    refresh_by_year(spark, f"{run_dir}/refreshed", spark.read.parquet(source))
+    wh.run_warehouse_job(spark, source, f"{run_dir}/rebuilt")
+    compared = compare_warehouses(wh.published_tables(spark, f"{run_dir}/rebuilt"), refreshed_tables(spark, f"{run_dir}/refreshed"))
+    return materialize(compared, f"{run_dir}/comparison")

@@ -45,7 +45,8 @@ def load_uploads(spark: SparkSession, lines: DataFrame, target: str) -> DataFram
     def store(name: str, rows: DataFrame) -> DataFrame:
         return materialize(rows, step.folder(target, name))
 
-    factors, courses = uploads.parse_factor_lines(new), uploads.parse_course_lines(new)
+    factors = uploads.parse_factor_lines(new).stored(step.folder(target, "judged_factors"))
+    courses = uploads.parse_course_lines(new).stored(step.folder(target, "judged_courses"))
     factor_rows, course_rows = store("factor_rows", factors.rows), store("course_rows", courses.rows)
     rejected = store("rejected_lines", factors.rejected.unionByName(courses.rejected))
     fitting, misfits = staging_rows_from_factors(factor_rows)
@@ -78,6 +79,13 @@ def upload_delivery_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_uploads(spark, _upload_lines(spark, tables_dir), new_run_dir(spark, "upload_load"))
 
 
+def staging_from_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging table after loading the folder's uploads; rows that do not fit are stored with their reason."""
+    target = new_run_dir(spark, "upload_staging")
+    load_uploads(spark, _upload_lines(spark, tables_dir), target)
+    return read_table(spark, target, "staging")
+
+
 def warehouse_reports_from_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse job from uploaded factors files to its stored reports."""
     target = new_run_dir(spark, "uploaded_warehouse")

@@ -24,13 +24,13 @@ from __future__ import annotations
 import hashlib
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksman.functions.encode import ordinal_code
 from marksman.functions.text import ascii_trim
 from marksman.operators import cleaning, modelling, quality, stats
-from marksman.operators.scale import fits_broadcast, materialize, new_run_dir, shared_dir
+from marksman.operators.scale import fits_broadcast, materialize, new_run_dir, shared_dir, with_positions
 from marksman.operators.versions import commit, next_step, read_last
 from marksman.sources import records as rec
 
@@ -118,30 +118,21 @@ def codes_with_mean_fallback(df: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- modelling
 
 
-def profile_groups(cleaned: DataFrame) -> DataFrame:
+def profile_groups(cleaned: DataFrame, work_dir: str) -> DataFrame:
     """Distinct student profiles with rounded codes, their number of unrounded
     members and ``student_dim_id`` (smallest member number).
 
-    Members are numbered in ascending rounded order, so the smallest number of
-    a group is 1 + the members of all smaller groups: a running sum over the
-    distinct groups.
+    Members are numbered in ascending order of their rounded profile.
     """
-    coded = codes_with_mean_fallback(cleaned)
-    unrounded = coded.select(*PROFILE_ATTRS).distinct()
-    rounded = unrounded.select(
+    members = codes_with_mean_fallback(cleaned).select(*PROFILE_ATTRS).distinct().select(
         "gender",
         F.round("family_income", 0).cast("int").alias("family_income"),
         "peer_influence",
         "learning_disabilities",
         F.round("distance_from_home", 0).cast("int").alias("distance_from_home"),
     )
-    groups = rounded.groupBy(*PROFILE_ATTRS).agg(F.count(F.lit(1)).alias("member_count"))
-    # one row per distinct profile: a label-vocabulary-sized window
-    before = Window.orderBy(*[F.col(c).asc_nulls_first() for c in PROFILE_ATTRS]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    key = (F.coalesce(F.sum("member_count").over(before), F.lit(0)) + 1).cast("bigint")
-    return groups.withColumn("student_dim_id", key)
+    numbered = with_positions(members, [F.col(c).asc_nulls_first() for c in PROFILE_ATTRS], "number", work_dir)
+    return numbered.groupBy(*PROFILE_ATTRS).agg(F.count("*").alias("member_count"), F.min("number").alias("student_dim_id"))
 
 
 def build_fact(cleaned: DataFrame, members: DataFrame, dim_student: DataFrame) -> DataFrame:
@@ -222,7 +213,7 @@ class WarehouseRun:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return materialize(profile_groups(self.cleaned_stored), f"{self.work_dir}/profiles")
+        return materialize(profile_groups(self.cleaned_stored, f"{self.work_dir}/profile_members"), f"{self.work_dir}/profiles")
 
     @cached_property
     def dim_student(self) -> DataFrame:
@@ -284,7 +275,8 @@ class WarehouseRun:
         keys = {"student_dim_id": self.dim_student.select("student_dim_id")}
         for name, _, key, _ in DIMENSIONS:
             keys[key] = self.members.where(F.col("dimension") == name).select("dim_key")
-        return quality.orphan_keys(self.fact, keys, "student_id")
+        fact = materialize(self.fact.select("student_id", *FACT_KEYS), f"{self.work_dir}/fact_keys")
+        return quality.orphan_keys(fact, keys, "student_id")
 
     def violations(self) -> DataFrame:
         return quality.domain_violations(self.fact, NON_NEGATIVE, ALLOWED_VALUES)
@@ -348,9 +340,22 @@ def run_warehouse_job(spark: SparkSession, source: str, target: str) -> DataFram
 # --------------------------------------------------------------------------- reports
 
 
+def load_staging(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Replace the ``staging`` table at ``target`` and its ``staging_quarantine`` by the records at ``source``.
+
+    Readers see the earlier contents until both tables are whole.  Returns the new staging table.
+    """
+    step = next_step(spark, target)
+    records = rec.read_records(spark, source)
+    materialize(rec.quarantine(records), step.folder(target, "staging_quarantine"))
+    materialize(rec.staging_table(records), step.folder(target, "staging"))
+    commit(spark, target, step)
+    return read_last(spark, target, "staging")
+
+
 def staging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed staging rows, one per accepted record."""
-    return rec.staging_table(rec.read_records(spark, records_path(tables_dir)))
+    """Typed staging rows, one per accepted record, stored beside the quarantine."""
+    return load_staging(spark, records_path(tables_dir), new_run_dir(spark, "staging_load"))
 
 
 def staging_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,16 +373,21 @@ def raw_label_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.label_inventory(rec.read_records(spark, records_path(tables_dir)))
 
 
+def staged_columns(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Some columns of the staging rows, written once, for statistics that read them more than once."""
+    accepted = rec.stage_records(rec.read_records(spark, records_path(tables_dir)), columns=columns)
+    return materialize(accepted, new_run_dir(spark, "staged_columns"))
+
+
 def remove_exam_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows left after the 3-sigma exam-score delete."""
-    run = WarehouseRun(spark, records_path(tables_dir))
-    return without_outliers(run.staged).select("student_id", "exam_score")
+    return without_outliers(staged_columns(spark, tables_dir, ["exam_score"]))
 
 
 def impute_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of the surviving rows with attendance 0-filled and means imputed."""
-    run = WarehouseRun(spark, records_path(tables_dir))
-    df = cleaning.fill_constant(without_outliers(run.staged), {"attendance": 0})
+    staged = staged_columns(spark, tables_dir, ["exam_score", "attendance", *IMPUTED])
+    df = cleaning.fill_constant(without_outliers(staged), {"attendance": 0})
     df = cleaning.impute_mean(df, IMPUTED)
     return df.select("student_id", "hours_studied", "attendance", "sleep_hours", "previous_scores", "tutoring_sessions")
 
@@ -547,6 +557,6 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_school_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of staged exam scores per school code."""
-    staged = WarehouseRun(spark, records_path(tables_dir)).staged
+    staged = staged_columns(spark, tables_dir, ["school_code", "exam_score"])
     scored = staged.where(F.col("school_code").isNotNull() & F.col("exam_score").isNotNull())
     return stats.approx_group_quantiles(scored, ["school_code"], "exam_score", [0.5, 0.9], ["q50", "q90"])

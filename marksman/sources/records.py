@@ -69,15 +69,17 @@ def _too_long(widths: dict[str, int] = TEXT_WIDTHS):
     return cond
 
 
-def stage_records(records: DataFrame, keep: list[str] | None = None, by_id: bool = False) -> DataFrame:
+def stage_records(
+    records: DataFrame, keep: list[str] | None = None, by_id: bool = False, columns: list[str] | None = None
+) -> DataFrame:
     """Accepted records, one row per ``record_id``, as ``student_id`` plus the
-    staging columns and any ``keep`` metadata columns.
+    staging columns and any ``keep`` metadata columns, or plus ``columns`` alone.
 
     ``by_id`` removes repeats by ``record_id`` alone; a stream uses it so its
     deduplication state holds one id per record instead of whole rows.
     """
-    keep = keep or []
-    accepted = records.where(~_too_long()).select(F.col("record_id").alias("student_id"), *STAGING_NAMES, *keep)
+    columns = columns or [*STAGING_NAMES, *(keep or [])]
+    accepted = records.where(~_too_long()).select(F.col("record_id").alias("student_id"), *columns)
     if by_id:
         return accepted.dropDuplicates(["student_id"])
     # copies of a record are equal in every column, so a whole-row distinct keeps

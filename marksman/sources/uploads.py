@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksman.functions.text import strip_enclosing_quotes
-from marksman.operators.scale import broadcast_if_small
+from marksman.operators.scale import broadcast_if_small, materialize, new_run_dir
 
 #: Missing-value tokens of the exploration job's CSV reader (compared after trimming spaces).
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A", "#NA"]
@@ -78,21 +78,37 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 @dataclass(frozen=True)
 class Parsed:
-    """Accepted rows and quarantined lines of one parse."""
+    """Every data line of some files, judged once: typed values and, where a line is set aside, the reason in ``set_aside``."""
 
-    rows: DataFrame
-    rejected: DataFrame
+    judged: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """Accepted lines."""
+        return self.judged.where(F.col("set_aside").isNull()).drop("line_no", "set_aside")
+
+    @property
+    def rejected(self) -> DataFrame:
+        """Lines set aside."""
+        lines = self.judged.where(F.col("set_aside").isNotNull())
+        return lines.select("line_id", "file_name", "line_no", F.col("set_aside").alias("reason"))
+
+    def stored(self, path: str) -> Parsed:
+        """The same, written to ``path``, so that accepted and rejected lines come from one parse."""
+        return Parsed(materialize(self.judged, path))
 
 
 def split_fields(line: Column, sep: str) -> Column:
-    """Split at ``sep`` outside double quotes, keeping empty trailing fields.
+    """Split at ``sep`` outside double quotes, keeping empty fields.
 
-    Lines without a quote use a plain split; only quoted lines pay for the
-    quote-aware pattern.
+    The line is read from left to right: each quote opens or closes a quoted part,
+    and one that never closes runs to the end of the line.  Lines without a quote
+    use a plain split; only quoted lines pay for the quote-aware pattern.
     """
     plain = F.split(line, sep, -1)
-    # possessive quantifiers: a line with unbalanced quotes fails fast instead of backtracking
-    quoted = F.split(line, f'{sep}(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)', -1)
+    # a field follows each separator, the one put before the line included; possessive, so nothing is tried twice
+    field = rf'{sep}((?:[^"{sep}]++|"[^"]*+(?:"|\z))*+)'
+    quoted = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(field), F.lit(1))
     return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
 
 
@@ -147,6 +163,8 @@ def _parse(
             *[F.array_position("header", F.lit(name)).cast("int").alias(f"_pos_{name}") for name, _ in columns],
         )
     )
+    # one small row per file, written so that counting it does not read the lines again
+    positions = materialize(positions, new_run_dir(lines.sparkSession, "upload_headers"))
     joined = data.join(broadcast_if_small(positions, max_broadcast_files), "file_name", "left")
     raw = joined.select(
         "line_id",
@@ -163,14 +181,9 @@ def _parse(
     reason = F.when(F.col("_bad_line").isNotNull(), F.col("_bad_line"))
     for name, check in valid.items():
         reason = reason.when(~check, F.lit(f"bad_value:{name}"))
-    staged = raw.withColumn("_reason", reason)
-    rejected = staged.where(F.col("_reason").isNotNull()).select(
-        "line_id", "file_name", "line_no", F.col("_reason").alias("reason")
-    )
-    rows = staged.where(F.col("_reason").isNull()).select(
-        "line_id", "file_name", *extra, *[cast[name].alias(name) for name, _ in columns]
-    )
-    return Parsed(rows, rejected)
+    return Parsed(raw.select(
+        "line_id", "file_name", "line_no", reason.alias("set_aside"), *extra, *[cast[name].alias(name) for name, _ in columns]
+    ))
 
 
 def parse_factor_lines(upload_lines: DataFrame, max_broadcast_files: int = 100_000) -> Parsed:
