@@ -4,15 +4,15 @@ The training side is sharded as Spark deals it: up to ``SHARD_ROWS`` documents
 are a shard with a suffix array of its own, over words.  Every suffix of every
 benchmark item that starts a window is searched in it by bisection; the range it
 finds gives all places of the window at once, and overlapping places join into
-the longest verbatim passages.  A document lies in one shard, so nothing is
+passages that an item's windows cover.  A document lies in one shard, so nothing is
 shuffled and a passage that a third of the documents share costs no more than
 its length.
 
 Only suffixes that can match are sorted: a window's words all occur in the
 benchmark, so a place followed by too few such words is left out.
 
-The benchmark is the stated query side.  It reaches the tasks in blocks of
-bounded size, searched one after another, whatever its total size is.
+The benchmark is the stated query side.  Its windows are indexed in blocks and reach
+every task, so a task needs memory for the whole benchmark.
 """
 
 from __future__ import annotations
@@ -150,8 +150,8 @@ def benchmark_passages(text: Column, items: DataFrame, window: int = 10, block_b
     * ``n_words``: its words; null and empty texts have none,
     * ``n_hit``: words inside any occurrence of a window, a window being
       ``window`` consecutive words of an item or all words of a shorter one,
-    * ``passages``: per item the longest stretches covered by its windows
-      (``item_id``, ``start``, ``n_words``); the id is null for items without one.
+    * ``passages``: per item the stretches covered by its windows, which an item that
+      repeats words may hold in pieces (``item_id``, ``start``, ``n_words``); the id is null for items without one.
 
     Items without words match nothing; repeated items count once.
     """

@@ -9,11 +9,11 @@ for those the language lacks.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ from marksman.llm.text import in_slices
 PROFILE_NGRAMS = 400
 NGRAM_LENGTHS = (1, 2, 3)
 
-#: What separates words: everything but letters.
-_GAPS = re.compile(r"[\W\d_]+")
+#: What separates words: everything but letters, number signs such as "½" and "²" included.
+_GAPS = regex.compile(r"[^\p{L}]+")
 
 #: Characters whose n-grams are counted at once.
 _CHARS_AT_ONCE = 1 << 20

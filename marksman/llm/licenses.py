@@ -130,7 +130,31 @@ def _commons_rules() -> list[Rule]:
     return rules
 
 
-RULES = [*_versioned_rules(), *_commons_rules(), *_PLAIN]
+#: Identifiers of SPDX tags ("SPDX-License-Identifier: MIT"), as words, and their labels.
+_SPDX = {
+    "mit": "mit", "mit 0": "mit-0", "isc": "isc", "0bsd": "bsd-0", "bsd 2 clause": "bsd-2", "bsd 3 clause": "bsd-3", "bsd 4 clause": "bsd-4",
+    "zlib": "zlib", "unlicense": "unlicense", "cc0 1 0": "cc0", "postgresql": "postgresql", "psf 2 0": "python", "ncsa": "ncsa", "bsl 1 0": "bsl-1",
+}
+
+#: Identifiers that SPDX tags build from a name and a version.
+_SPDX_VERSIONED = ("gpl", "lgpl", "agpl", "gfdl", "apache", "mpl", "epl", "eupl", "cddl", "ofl", "artistic", "osl", "afl", "odbl")
+
+
+def _spdx_rules() -> list[Rule]:
+    """One rule per identifier, the gate being the tag's own first word."""
+    tag = "spdx license identifier"
+    rules = [Rule(label, f"{tag} {words}", 0, 1.0) for words, label in _SPDX.items()]
+    for label, _, versions in _VERSIONED:
+        if label in _SPDX_VERSIONED:
+            for version, (suffix, ending) in itertools.product(versions, [("-or-later", " or later"), ("-only", " only"), ("", "")]):
+                number = version.replace(".", " ") if "." in version else f"{version}(?: 0)?"
+                rules.append(Rule(f"{label}-{version}{suffix}", f"{tag} {label} {number}{ending}", 0, 1.0))
+    for label, forms in _CONDITIONS:
+        rules += [Rule(f"cc-{label}-{v}", f"{tag} cc {forms[0]} {v.replace('.', ' ')}", 0, 1.0) for v in _CONDITION_VERSIONS]
+    return rules
+
+
+RULES = [*_spdx_rules(), *_versioned_rules(), *_commons_rules(), *_PLAIN]
 
 _RULE_TYPE = "struct<label:string,words:string,priority:int,score:double>"
 

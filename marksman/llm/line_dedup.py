@@ -1,19 +1,20 @@
 """Drop lines that many documents repeat, keeping each once.
 
 Lines are compared by key: stripped of white space at both ends, A-Z
-lower-cased.  Only 128-bit hashes of keys travel; the texts stay where they
+lower-cased.  Only 128-bit hashes of keys are sorted; the texts stay where they
 are and get back a bitmap of the lines to drop.
 
-1. Each document gives one occurrence per distinct key (its hash, the document
-   and the positions).
-2. Occurrences are range-partitioned by hash and document, sorted and written
-   once, so a key that fills a third of the documents spans many partitions.
-   Two hash aggregates, per key and document and then per key, give each key's
-   first document (that with the largest id) and its number of documents.
+1. Each line long enough gives its key's hash, document and position, written once.
+2. These are range-partitioned by hash and document, so a key that fills a third of
+   the documents spans many partitions.  Each partition gathers its stretch by key and
+   document and passes on one row per key: the first document (that with the largest
+   id) and the number of documents.
 3. Documents other than a key's first lose the key's lines.  Their positions
    become a sparse bitmap per document: 64 lines a word, untouched words left
    out.
 
+Repeated keys and bitmaps go to every task where they are counted few, so neither a
+common line's occurrences nor texts move; beyond that they are joined by a shuffle.
 Everything is a DataFrame expression; no Python runs in the tasks.
 """
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksman.llm.text import lower_ascii, whole_text
-from marksman.operators.scale import materialize, new_run_dir
+from marksman.operators.scale import broadcast_if_small, materialize, new_run_dir
 
 #: White space stripped from both ends of a line.
 _BLANK = " \t\n\x0b\x0c\r"
@@ -54,8 +55,7 @@ def _lines(text: Column) -> Column:
 
 
 def _occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
-    """A row per document and distinct key of ``min_chars`` or more: the key's
-    hash in two halves, the document and the positions of its lines."""
+    """The hash, in two halves, document and position of every line whose key has ``min_chars`` characters or more."""
     line = F.btrim(F.col("line"), F.lit(_BLANK))
     key = lower_ascii(line)
     return (
@@ -73,24 +73,24 @@ def drop_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
     documents stays in the document with the largest ``doc_id``, all its lines
     there included, and loses its lines elsewhere.
     """
-    spark = docs.sparkSession
-    order = [F.col("h1"), F.col("h2"), F.desc("doc_id"), F.col("pos")]
-    ordered = materialize(
-        _occurrences(docs, min_chars).repartitionByRange(*order).sortWithinPartitions(*order),
-        new_run_dir(spark, "line_dedup"),
-    )
-    first = (
-        ordered.groupBy("h1", "h2", "doc_id").agg(F.lit(1).alias("one"))
-        .groupBy("h1", "h2").agg(F.max("doc_id").alias("first_doc"), F.count("*").alias("n_docs"))
-        .where(F.col("n_docs") >= min_docs)
+    run_dir = new_run_dir(docs.sparkSession, "line_dedup")
+    occurrences = materialize(_occurrences(docs, min_chars), f"{run_dir}/occurrences")
+    # grouping by the columns of the ranges needs no further shuffle
+    held = materialize(
+        occurrences.repartitionByRange("h1", "h2", F.desc("doc_id")).groupBy("h1", "h2", "doc_id").agg(F.collect_list("pos").alias("places")),
+        f"{run_dir}/held",
     )
+    repeated = held.groupBy("h1", "h2").agg(F.max("doc_id").alias("first_doc"), F.count("*").alias("n_docs")).where(F.col("n_docs") >= min_docs)
+    repeated = materialize(repeated, f"{run_dir}/repeated")
     word, bit = F.shiftright("pos", 6), F.expr("shiftleft(1L, pos & 63)")
-    return (
-        ordered.join(first, ["h1", "h2"])
+    bitmaps = (
+        held.join(broadcast_if_small(repeated), ["h1", "h2"])
         .where(F.col("doc_id") != F.col("first_doc"))
+        .select("doc_id", F.explode("places").alias("pos"))
         .groupBy("doc_id", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
         .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
     )
+    return materialize(bitmaps, f"{run_dir}/bitmaps")
 
 
 def kept_lines(text: Column, dropped: Column) -> Column:
@@ -112,7 +112,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     text = whole_text()
     return (
         docs.select("doc_id", text.alias("text"))
-        .join(bitmaps.hint("shuffle_hash"), "doc_id", "left")
+        .join(broadcast_if_small(bitmaps), "doc_id", "left")
         .select("doc_id", F.size(_lines(F.col("text"))).cast("long").alias("n_lines"),
                 kept_lines(F.col("text"), F.col("dropped")).alias("kept"))
         .select("doc_id", F.array_join("kept", "\n").alias("text"), "n_lines",

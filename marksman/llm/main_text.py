@@ -9,7 +9,8 @@ counts as outside, and its other text stays if there is no sure content without
 The remaining blocks are judged in two passes:
 
 1. Link density, length and the density of stop words decide clear cases: long
-   running text is content, a block that is mostly links is not.  On pages in a
+   running text is content, a block that is mostly links is not, unless it is a
+   heading.  On pages in a
    language without listed stop words length and links decide alone.
 2. Blocks left undecided, short ones above all, take the label of the nearest
    decided block, content on a tie and where no block is surely content.
@@ -24,6 +25,7 @@ import html
 import itertools
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,8 +36,10 @@ from pyspark.sql import functions as F
 
 from marksman.llm.text import in_slices
 
+# what stands outside quotes has no "<", and a long quoted value no "<" or ">": so an unclosed tag ends a search soon
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/<>]*+)"
+    r"((?:[^<>\"']++|\"[^\"<>]*+\"|'[^'<>]*+'|\"[^\"]{0,2000}+\"|'[^']{0,2000}+')*+)>", re.S
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _NAME_WORDS = re.compile(r"[a-z]+")
@@ -44,9 +48,14 @@ _WORDS = re.compile(r"[^\W\d_]+")
 #: Elements whose content is not text of the page.
 _RAW = frozenset("script style title textarea template noscript iframe svg select".split())
 
+#: Parts of forms that also stand alone, inside blocks.
+_CONTROLS = frozenset(("button", "label"))
+
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 #: Elements that only mark up text inside a block.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span "
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
 
@@ -65,6 +74,17 @@ _TELLING = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe tags teaser toolbar widget".split()
 )
 
+#: Telling words with an ordinary meaning too, as in "share-price" or "author-note".
+_ORDINARY = frozenset(
+    "alert author banner comment comments disclaimer form menu notice notification related reply respond search share sharing social tags".split()
+)
+
+#: Words that name a piece of a page, not what it is about.
+_PIECES = frozenset(
+    "area articles bar bio block body bottom box btn button buttons card container content count entry group holder icon icons info inner "
+    "item items left line links list meta name panel post posts profile right row section site slot stories thread toggle top wrap wrapper".split()
+)
+
 #: Words before a telling word that make a name describe a layout, as in "page-with-sidebar".
 _ABOUT_LAYOUT = frozenset("has no with without".split())
 
@@ -98,6 +118,7 @@ class Block(NamedTuple):
     link_chars: int
     in_article: bool
     wrappers: int = 0
+    heading: bool = False
 
 
 def _wrappers(name: str, attributes: str, in_article: bool) -> float:
@@ -112,6 +133,8 @@ def _wrappers(name: str, attributes: str, in_article: bool) -> float:
     for value in _NAMES.findall(attributes):
         for own in map(_NAME_WORDS.findall, value.lower().split()):
             telling = words.intersection(itertools.takewhile(lambda w: w not in _ABOUT_LAYOUT, own))
+            if in_article and telling <= _ORDINARY and not _PIECES.union(words).issuperset(own):
+                continue  # names what this part of the article is about
             if telling and (len(own) == 1 and name != "form" or not telling <= _WRAPPING):
                 return _NEVER
             found = found or int(bool(telling))
@@ -121,6 +144,9 @@ def _wrappers(name: str, attributes: str, in_article: bool) -> float:
 def blocks_of(page: str) -> Iterator[Block]:
     """Blocks with text, in page order, without those in parts that are never content."""
     parts: list[tuple[str, float, bool]] = []  # open parts: name, possible wrappers around, whether in an article
+    open_parts: Counter[str] = Counter()
+    last_tag_end = page.rfind(">") + 1
+    heading, never_closed = False, set()
     pieces: list[str] = []
     links, in_link, wrappers, article, skipped, at = 0, False, 0, False, False, 0
 
@@ -129,11 +155,11 @@ def blocks_of(page: str) -> Iterator[Block]:
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text and wrappers < _NEVER and not skipped:
-            yield Block(text, links, article, wrappers)
+            yield Block(text, links, article, wrappers, heading)
         links = 0
 
     while True:
-        tag = _MARKUP.search(page, at)
+        tag = _MARKUP.search(page, at, last_tag_end)
         if text := html.unescape(page[at : tag.start() if tag else len(page)]):
             pieces.append(text)
             links += in_link and len("".join(text.split()))
@@ -141,8 +167,17 @@ def blocks_of(page: str) -> Iterator[Block]:
             break
         at = tag.end()
         if not tag[2]:
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                break  # a comment that never ends hides the rest
             continue
         closing, name = tag[1], tag[2].lower()
+        if name in _CONTROLS:
+            if not closing and name not in never_closed:
+                if end := re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at):
+                    at = end.end()
+                else:
+                    never_closed.add(name)
+            continue
         if name in _RAW:
             if not closing and not tag[3].endswith("/"):
                 end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
@@ -155,13 +190,18 @@ def blocks_of(page: str) -> Iterator[Block]:
         if name in _INLINE:
             continue
         yield from block()
+        heading = not closing and name in _HEADINGS
         skipped = not closing and name not in _PARTS and _wrappers(name, tag[3], article) > 0
         if name in _PARTS:
             if not closing:
                 around = 0 if name in _ARTICLE and wrappers < _NEVER else wrappers
                 parts.append((name, around + _wrappers(name, tag[3], article), article or name in _ARTICLE))
-            elif (depth := next((i for i in range(len(parts) - 1, -1, -1) if parts[i][0] == name), None)) is not None:
-                del parts[depth:]
+                open_parts[name] += 1
+            elif open_parts[name]:
+                closed = None
+                while closed != name:
+                    closed = parts.pop()[0]
+                    open_parts[closed] -= 1
             _, wrappers, article = parts[-1] if parts else ("", 0, False)
     yield from block()
 
@@ -183,7 +223,7 @@ def decided(block: Block, listed: bool = True) -> bool | None:
     length = len(block.text)
     linked = block.link_chars / length
     if linked > _MOSTLY_LINKS:
-        return False
+        return None if block.heading else False
     stop, words = _stop_words(block.text)
     if length >= _SHORT and words and (not listed or stop >= _RUNNING_TEXT * words):
         return True if length >= _LONG or linked <= _SOME_LINKS else None

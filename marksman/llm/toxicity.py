@@ -1,28 +1,29 @@
 """Toxicity of documents and sentences, learnt from document labels only.
 
 Multiple-instance learning: a sentence has a toxic probability from its words, a
-document is toxic if any sentence is (noisy-or), and the sentence weights are
-fitted so that the documents' probabilities match their labels.  The fitted
-weights then locate the offending sentences.
+document is toxic if one of its ``STRONGEST`` most toxic sentences is (noisy-or), and the
+sentence weights are fitted so that the documents' probabilities match their labels.  The
+fitted weights then locate the offending sentences.
 
-A sentence's evidence is the sum of the weights of its words' features: the word
-itself and its first four, five and six characters, so inflected forms share what
+A sentence's evidence is the sum of the weights of its distinct words' features: the word
+itself and its first four to seven characters, so inflected forms share what
 was learnt.  A document has one small fixed probability; a sentence adds to it only what
-its evidence raises above that, so that length alone makes no text toxic.
+its evidence raises above that.
 
-The classifier is fitted on a bounded sample of labelled documents (``Sample``);
-scores cover every sentence of every text.  A text longer than the sampled ones is
-as toxic as its most toxic stretch of their length, so that faint evidence does not
-add up over a whole book.
+The rule is the same for fitting and scoring and at every length: faint evidence does
+not add up over a book, and sentences count alike wherever they stand.  The
+classifier is fitted on a bounded sample of labelled documents (``Sample``); scores cover
+every sentence of every text.
 """
 
 from __future__ import annotations
 
 import functools
+import heapq
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -36,14 +37,17 @@ from marksman.operators.scale import materialize, new_run_dir
 
 _SENTENCE = re.compile(r"[^.!?\n]*[^.!?\s][^.!?\n]*")
 _WORD = re.compile(r"\w+")
-_PREFIXES = (4, 5, 6)
+_PREFIXES = (4, 5, 6, 7)
 
 #: Log-odds that a text without evidence is toxic, and those that a sentence's evidence adds to.
-BASE_LOG_ODDS = -11.0
+BASE_LOG_ODDS = -6.0
 _BASE = math.log1p(math.exp(BASE_LOG_ODDS))
 
-#: Characters of the longest document to fit on, and of a stretch that is scored as one.
-STRETCH_CHARS = 20_000
+#: Sentences of a document that decide whether it is toxic.
+STRONGEST = 3
+
+#: Words after which a sentence without an end is cut.
+SENTENCE_WORDS = 40
 
 
 class Sample(NamedTuple):
@@ -52,7 +56,7 @@ class Sample(NamedTuple):
 
     toxic_docs: int = 4_000
     clean_docs: int = 12_000
-    max_chars: int = STRETCH_CHARS
+    max_chars: int = 20_000
     features: int = 2_000
 
 
@@ -60,10 +64,17 @@ def features_of(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in _PREFIXES if len(word) >= n)]
 
 
-def sentence_words(text: str) -> Iterator[tuple[int, int, list[str]]]:
-    """Start, end and lower-cased words of each sentence."""
+def sentence_words(text: str) -> Iterator[tuple[int, int, Iterable[str]]]:
+    """Start, end and distinct lower-cased words of each sentence."""
     for found in _SENTENCE.finditer(text):
-        yield found.start(), found.end(), _WORD.findall(found.group().lower())
+        words = _WORD.findall(found.group())
+        if len(words) <= SENTENCE_WORDS:
+            yield found.start(), found.end(), dict.fromkeys(w.lower() for w in words)
+            continue
+        places = list(_WORD.finditer(text, found.start(), found.end()))
+        for first in range(0, len(places), SENTENCE_WORDS):
+            part = places[first : first + SENTENCE_WORDS]
+            yield part[0].start(), part[-1].end(), dict.fromkeys(w.group().lower() for w in part)
 
 
 def _fitting_rows(docs: DataFrame, labels: DataFrame, sample: Sample) -> DataFrame:
@@ -131,13 +142,23 @@ def _bags(rows: DataFrame, features: list[str]) -> tuple[np.ndarray, ...]:
     return label, doc_of, sentence_of, np.array([f for b in bags for f in b], np.int64)
 
 
+def _strongest(odds: np.ndarray, doc_of: np.ndarray) -> np.ndarray:
+    """Which sentences are among the ``STRONGEST`` of their document; ``doc_of`` ascends."""
+    order = np.lexsort((-odds, doc_of))
+    place = np.arange(len(order)) - np.searchsorted(doc_of, doc_of)
+    return order[place < STRONGEST]
+
+
 def _fit(label, doc_of, sentence_of, feature, n_features: int, steps: int = 400, decay: float = 1e-4) -> np.ndarray:
     """Weights that maximise the likelihood of the labels under noisy-or (Adam)."""
     w, mean, square = np.zeros(n_features), np.zeros(n_features), np.zeros(n_features)
     for step in range(1, steps + 1):
         odds = BASE_LOG_ODDS + np.bincount(sentence_of, w[feature], minlength=len(doc_of))
-        p = 1 / (1 + np.exp(-odds))
-        none_toxic = _BASE + np.bincount(doc_of, np.maximum(np.logaddexp(0, odds) - _BASE, 0), minlength=len(label))
+        if step % 20 == 1:
+            decisive = np.zeros(len(doc_of))
+            decisive[_strongest(odds, doc_of)] = 1
+        p = decisive / (1 + np.exp(-odds))
+        none_toxic = _BASE + np.bincount(doc_of, decisive * np.maximum(np.logaddexp(0, odds) - _BASE, 0), minlength=len(label))
         pull = np.where(label == 1, -1 / np.maximum(np.expm1(none_toxic), 1e-12), 1.0)
         slope = np.bincount(feature, (pull[doc_of] * p)[sentence_of], minlength=n_features) / len(label) + decay * w
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
@@ -175,17 +196,16 @@ def toxicity(text: Column, weights: dict[str, float], threshold: float = 0.5) ->
         for texts in in_slices(batches):
             found = []
             for text in texts:
-                base, none_toxic, most, stretch_end, offending = 0.0, 0.0, 0.0, 0, []
+                sentences, raised, offending = 0, [], []
                 for start, end, words in sentence_words(text.as_py() or ""):
-                    if start >= stretch_end:
-                        none_toxic, stretch_end = 0.0, start + STRETCH_CHARS
-                    base, odds = _BASE, BASE_LOG_ODDS + sum(map(evidence, words))
+                    sentences += 1
+                    odds = BASE_LOG_ODDS + sum(map(evidence, words))
                     if odds > BASE_LOG_ODDS:
-                        none_toxic += (math.log1p(math.exp(odds)) if odds < 30 else odds) - _BASE
-                        most = max(most, none_toxic)
+                        raised.append((math.log1p(math.exp(odds)) if odds < 30 else odds) - _BASE)
                     if (score := 1 / (1 + math.exp(-max(odds, -700)))) >= threshold:
                         offending.append({"start": start, "end": end, "score": score})
-                found.append({"score": -math.expm1(-base - most), "sentences": offending})
+                none_toxic = (_BASE if sentences else 0.0) + sum(heapq.nlargest(STRONGEST, raised))
+                found.append({"score": -math.expm1(-none_toxic), "sentences": offending})
             yield pa.array(found, pa.struct([("score", pa.float64()), ("sentences", pa.list_(sentence))]))
 
     return judge(text)

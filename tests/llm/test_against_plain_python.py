@@ -68,6 +68,16 @@ def test_license_phrases_and_rules(docs, texts):
     assert [d["label"] for d in found[notice]["f"]["detections"]] == ["mit", "cc-by-nc-4.0", "cc-by-nc", "apache-2", "gpl-3-or-later"]
 
 
+@pytest.mark.parametrize("tag, label", [
+    ("MIT", "mit"), ("Apache-2.0", "apache-2"), ("BSD-3-Clause", "bsd-3"), ("MPL-2.0", "mpl-2"), ("GPL-2.0-only", "gpl-2-only"),
+    ("LGPL-2.1-or-later", "lgpl-2.1-or-later"), ("CC-BY-SA-4.0", "cc-by-sa-4.0"), ("0BSD", "bsd-0"),
+])
+def test_spdx_tags(spark, tag, label):
+    df = spark.createDataFrame([(f"# SPDX-License-Identifier: {tag}\nimport os",)], "text string")
+    found = df.select(licenses.license_notices(F.col("text")).alias("f")).first()["f"]
+    assert [d["label"] for d in found["detections"]] == [label]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 40])
 def test_benchmark_passages(spark, docs, texts, block_bytes):
     items = [(1, PASSAGE), (2, "Short item"), (3, None), (4, ""), (5, PASSAGE), (None, "hot copy"), (6, "never there at all"), (1, "near copy of one text")]

@@ -55,6 +55,17 @@ def test_length_alone_is_not_toxic(spark, docs):
         assert len(r["f"]["sentences"]) == r["toxic"]
 
 
+def test_distance_between_sentences_does_not_count(spark, docs):
+    weights = {"bad": 5.0, "worse": 5.5, "mi": 0.5}
+    clean = "ka lo tu. " * 10_000
+    near, far = f"{clean}So bad. Even worse.{clean}", f"So bad. {clean}{clean}Even worse."
+    endless = "mi " * 100_000  # no sentence ends
+    texts = spark.createDataFrame([(0, near), (1, far), (2, endless)], "i int, text string")
+    found = {r["i"]: r["s"] for r in texts.select("i", toxicity(F.col("text"), weights)["score"].alias("s")).collect()}
+    assert found[0] == pytest.approx(found[1]) and found[0] > 0.4
+    assert found[2] < 0.05
+
+
 def test_toxicity_without_examples(docs):
     assert train_toxicity(docs, docs.where("toxic = 0")) == {}
     assert train_toxicity(docs.limit(0), docs) == {}
@@ -68,6 +79,13 @@ def test_language_of_unseen_documents(docs):
         assert 0 <= r["f"]["score"] <= 1
 
 
+@pytest.mark.parametrize("text", ["½", "² ①", "Ⅷ 12 _", "\u0301"])
+def test_number_signs_are_no_letters(spark, docs, text):
+    profiles = language_profiles(docs)
+    found = spark.createDataFrame([(text,)], "text string").select(language_of(F.col("text"), profiles)["lang"].alias("lang")).first()
+    assert found["lang"] == "und"
+
+
 def test_no_profiles(docs):
     profiles = language_profiles(docs.limit(0))
     assert [r["lang"] for r in docs.select(language_of(F.col("text"), profiles)["lang"].alias("lang")).distinct().collect()] == ["und"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from pyspark.sql import functions as F
@@ -68,3 +70,34 @@ def test_broken_markup():
     assert main_text_of("plain text & no markup < 3") == "plain text & no markup < 3"
     assert main_text_of('<p>one <a href="open>two</p>') != ""
     assert main_text_of("<div>" * 20_000 + "deep") == "deep"
+
+
+def test_linked_headings_and_parts_about_their_subject_stay():
+    parts = "".join(f'<div class="{name}"><p>{name}: {LONG}</p></div>' for name in ("share-price", "search-results-explained", "author-note"))
+    page = f'<article><h1><a href="/a">Linked title</a></h1><p>{LONG}</p><h2><a href="#s">Section</a></h2>{parts}</article>'
+    named = [f"{name}: {LONG}" for name in ("share-price", "search-results-explained", "author-note")]
+    assert main_text_of(page).split("\n") == ["Linked title", LONG, "Section", *named]
+
+
+@pytest.mark.parametrize("name", ["share-buttons", "author-bio", "comments", "comment-list", "related-posts", "ad-slot-top", "newsletter-for-readers"])
+def test_page_furniture_in_the_article_goes(name):
+    assert main_text_of(f'<article><p>{LONG}</p><div class="{name}"><p>{LONG} Away.</p></div></article>') == LONG
+
+
+def test_buttons_and_labels_go_wherever_they_stand():
+    page = f"<article><p>{LONG}<button type=button><span>Copy</span></button> goes on.</p><label for=x>Your name</label><p>{LONG}<button> not closed</p></article>"
+    assert main_text_of(page) == f"{LONG} goes on.\n{LONG} not closed"
+
+
+@pytest.mark.parametrize("page", [
+    "<div>" * 100_000 + "</ul>" * 100_000, "<a " * 350_000, '<a href="' * 110_000, "<a href='x\" " * 90_000 + ">", "<!" * 500_000, "<button>" * 125_000,
+    "<p>x</p><!--" * 80_000, '<a b="<" ' * 110_000 + ">",
+], ids=range(8))
+def test_broken_markup_takes_linear_time(page):
+    start = time.process_time()
+    main_text_of(page)
+    assert time.process_time() - start < 3  # a second each on an idle machine
+
+
+def test_an_unclosed_comment_hides_the_rest():
+    assert main_text_of("<p>seen</p><!-- <p>hidden</p> and more") == "seen"
