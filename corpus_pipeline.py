@@ -3,6 +3,9 @@
 Each stage takes what its predecessor kept and returns the same columns; the last
 returns tokens.  ``run`` writes every stage's result to the shared folder before
 the next starts, so a stopped run loses one stage's work at most.
+
+Null and empty texts are harmless and equal: one of them passes all filters and ends
+without tokens.  Repeated rows go as exact copies only if their ids differ.
 """
 
 from __future__ import annotations
