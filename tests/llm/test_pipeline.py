@@ -19,7 +19,7 @@ def test_each_stage_drops_its_own(spark, tmp_path):
     passage = "one two three four five six seven eight nine ten eleven twelve"
     clean = [f"clean text number {n} about topic {n * 7} with some words {' '.join(f'own{n}x{k}' for k in range(30))}" for n in range(20)]
     near = " ".join(f"word{k}" for k in range(400))
-    texts = [*clean, clean[3], clean[3], f"taken from a test: {passage}", None, "", near, f"{near} more"]
+    texts = [*clean, clean[3], clean[3], f"taken from a test: {passage}", None, "", near, f"{near} end"]
     toxic = [f"{clean[n % 20]} said the foulword{n % 4} again" for n in range(20)]  # an invented insult
     rows = list(enumerate([*texts, *toxic]))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "'en' AS lang", "'s' AS source", "length(text) AS n_chars")
