@@ -6,6 +6,8 @@ import re
 import string
 from collections.abc import Iterator
 
+import pyarrow as pa
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,10 +23,14 @@ SLICE_ROWS = 500
 
 
 def in_slices(batches: Iterator, rows: int = SLICE_ROWS) -> Iterator:
-    """Arrow batches or arrays cut to ``rows`` rows, so that what a task derives from them stays small."""
+    """Arrow batches or arrays cut to ``rows`` rows, so that what a task derives from them stays small.
+
+    Workers outlive their tasks, so memory that Arrow keeps for reuse is given back after each batch.
+    """
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def whole_text(name: str = "text") -> Column:

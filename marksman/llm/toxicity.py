@@ -94,7 +94,7 @@ def _telling_features(rows: DataFrame, limit: int) -> list[str]:
     """Features that toxic documents have more often than chance, by likelihood ratio."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, 200):
             seen = (Counter(), Counter())
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 seen[toxic].update({f for w in set(_WORD.findall(text.lower())) for f in features_of(w)})
@@ -188,7 +188,7 @@ def toxicity(text: Column, weights: dict[str, float], threshold: float = 0.5) ->
 
     @F.arrow_udf("struct<score:double,sentences:array<struct<start:int,end:int,score:double>>>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        @functools.lru_cache(maxsize=100_000)
+        @functools.lru_cache(maxsize=20_000)
         def evidence(word: str) -> float:
             return sum(weights.get(f, 0.0) for f in features_of(word))
 
