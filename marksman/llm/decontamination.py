@@ -3,16 +3,15 @@
 The training side is sharded as Spark deals it: up to ``SHARD_ROWS`` documents
 are a shard with a suffix array of its own, over words.  Every suffix of every
 benchmark item that starts a window is searched in it by bisection; the range it
-finds gives all places of the window at once, and overlapping places join into
-passages that an item's windows cover.  A document lies in one shard, so nothing is
-shuffled and a passage that a third of the documents share costs no more than
-its length.
+finds gives all places of the window at once.  Windows at consecutive places join
+as long as the item holds the whole stretch, which gives the longest verbatim matches.
 
 Only suffixes that can match are sorted: a window's words all occur in the
 benchmark, so a place followed by too few such words is left out.
 
-The benchmark is the stated query side.  Its windows are indexed in blocks and reach
-every task, so a task needs memory for the whole benchmark.
+The benchmark is the stated query side.  It is read in blocks of ``BLOCK_BYTES``; the
+driver and each task hold one block's windows, and a block's matches are written before
+the next is read.  Matches are stored once per text, however many documents share it.
 """
 
 from __future__ import annotations
@@ -24,24 +23,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marksman.llm.text import in_slices, whole_text, words_of
+from marksman.llm.text import in_slices, whole_text, words, words_of
+from marksman.operators.scale import new_run_dir
 
 #: Benchmark text searched in one block.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 #: Documents in a shard, at most.
 SHARD_ROWS = 2_000
 
-_PASSAGE = "struct<item_id:string,start:int,n_words:int>"
-_FOUND = f"struct<n_words:bigint,n_hit:bigint,passages:array<{_PASSAGE}>>"
-_FOUND_ARROW = pa.struct([
-    ("n_words", pa.int64()),
-    ("n_hit", pa.int64()),
-    ("passages", pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("n_words", pa.int32())]))),
-])
+_MATCHES = "text_key string, passages array<struct<item_id:string,start:int,n_words:int>>"
+_PASSAGES_ARROW = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("n_words", pa.int32())]))
 
 
 class Windows:
@@ -55,14 +50,20 @@ class Windows:
     def __init__(self, items: list[tuple[str | None, bytes]], window: int):
         self.window = window
         self.word_ids: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = defaultdict(set)
-        for item_id, text in items:
+        self.item_ids: list[str | None] = []
+        item_words: list[tuple[int, ...]] = []
+        owners: dict[tuple[int, ...], dict[int, int]] = defaultdict(dict)
+        for item, (item_id, text) in enumerate(dict.fromkeys(items)):
             ids = tuple(self.word_ids.setdefault(w, len(self.word_ids) + 1) for w in words_of(text))
+            self.item_ids.append(item_id)
+            item_words.append(ids)
             for start in range(max(1, len(ids) - window + 1) if ids else 0):
-                owners[ids[start : start + window]].add(item_id)
-        self.owners = [sorted(x for x in found if x is not None) or [None] for found in owners.values()]
+                owners[ids[start : start + window]].setdefault(item, start)
+        #: Per window its items, each with the window's first place there.
+        self.owners = [list(found.items()) for found in owners.values()]
         self.lengths = np.array([len(w) for w in owners], np.int64)
         self.kind = np.dtype(">u2" if len(self.word_ids) < 0xFFFF else ">u4")
+        self.items = [np.array(ids, self.kind).tobytes() for ids in item_words]
         low = np.zeros((len(owners), window), self.kind)
         high = np.full((len(owners), window), np.iinfo(self.kind).max, self.kind)
         for row, ids in enumerate(owners):
@@ -98,39 +99,64 @@ def find_windows(words: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.nd
     return places[rank], which
 
 
-def join_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Union of half-open spans, as spans in order that do not overlap."""
+def place_in(item: bytes, stretch: bytes, width: int, first: int) -> int:
+    """First place of ``stretch`` in ``item`` from ``first`` on, or -1; words take ``width`` bytes."""
+    at = item.find(stretch, first * width)
+    while at >= 0 and at % width:
+        at = item.find(stretch, at + 1)
+    return at // width
+
+
+def verbatim_stretches(found: list[tuple[int, int]], n: int, text: bytes, item: bytes, width: int) -> list[tuple[int, int]]:
+    """Longest stretches of ``text``, as (start, end), that stand word for word in ``item``.
+
+    ``found`` lists the item's windows of ``n`` words by their place in the text, each with its
+    first place in the item.  Stretches may overlap, where the item's parts stand in another order.
+    """
     out: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if out and start < out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
+    start = end = at = -1
+    for place, item_place in found:
+        if place + n == end + 1:
+            follows = (at + end - start) * width
+            if item[follows : follows + width] != text[end * width : (end + 1) * width]:
+                at = place_in(item, text[start * width : (end + 1) * width], width, at + 1)
+            if at >= 0:
+                end += 1
+                out[-1] = (start, end)
+                continue
+        start, end, at = place, place + n, item_place
+        out.append((start, end))
     return out
 
 
-def search_shard(texts: list[bytes], windows: Windows, before: list[dict | None]) -> list[dict]:
-    """What each text holds of the windows' items, added to what was found ``before``."""
+def search_shard(texts: list[bytes], windows: Windows) -> dict[int, list[dict]]:
+    """The passages of the windows' items in each text that has any, by the text's number."""
+    if not len(windows.lengths):
+        return {}
     get, gap = windows.word_ids.get, [0]
     per_text = [np.fromiter(itertools.chain(map(get, words_of(t), itertools.repeat(0)), gap), np.uint32) for t in texts]
-    n_words = np.array([len(w) - 1 for w in per_text])
+    sizes = np.array([len(w) for w in per_text])
     words = np.concatenate([*per_text, np.zeros(windows.window, np.uint32)]).astype(windows.kind)
-    starts = np.cumsum(n_words + 1) - n_words - 1
+    starts = np.cumsum(sizes) - sizes
 
-    places, which = find_windows(words, windows) if len(windows.lengths) else (np.empty(0, int), np.empty(0, int))
+    places, which = find_windows(words, windows)
+    order = np.argsort(places, kind="stable")
+    places, which = places[order], which[order]
     text_no = np.searchsorted(starts, places, "right") - 1
-    spans: dict[int, dict[str | None, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+    found: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
     for text, place, window in zip(text_no.tolist(), (places - starts[text_no]).tolist(), which.tolist()):
-        for item_id in windows.owners[window]:
-            spans[text][item_id].append((place, place + int(windows.lengths[window])))
-
-    out = []
-    for text, n in enumerate(n_words.tolist()):
-        passages = list(before[text]["passages"]) if before[text] else []
-        for item_id, found in spans[text].items() if text in spans else ():
-            passages += [{"item_id": item_id, "start": a, "n_words": b - a} for a, b in join_spans(found)]
-        hit = join_spans([(p["start"], p["start"] + p["n_words"]) for p in passages])
-        out.append({"n_words": n, "n_hit": sum(b - a for a, b in hit), "passages": passages})
+        for item, item_place in windows.owners[window]:
+            found[text][item].append((place, item_place))
+
+    out: dict[int, list[dict]] = {}
+    width = windows.kind.itemsize
+    for text, items in found.items():
+        own = words[starts[text] : starts[text] + sizes[text]].tobytes()
+        out[text] = [
+            {"item_id": windows.item_ids[item], "start": a, "n_words": b - a}
+            for item, at in items.items()
+            for a, b in verbatim_stretches(at, min(windows.window, len(windows.items[item]) // width), own, windows.items[item], width)
+        ]
     return out
 
 
@@ -144,29 +170,51 @@ def benchmark_blocks(items: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterat
         yield [(r["item_id"], bytes(r["text"])) for r in part.collect()]
 
 
-def benchmark_passages(text: Column, items: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> Column:
-    """What each text shares with ``items`` (``item_id``, ``text``), as a struct:
+def _search(windows: Windows):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in in_slices(batches, SHARD_ROWS):
+            found = search_shard(shard.column("text").to_pylist(), windows)
+            yield pa.RecordBatch.from_arrays(
+                [shard.column("text_key").take(pa.array(list(found), pa.int64())), pa.array(list(found.values()), _PASSAGES_ARROW)],
+                ["text_key", "passages"],
+            )
+
+    return search
+
+
+def benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """What each document shares with ``items`` (``item_id``, ``text``), one row per row of ``docs``:
 
+    * ``doc_id``,
     * ``n_words``: its words; null and empty texts have none,
     * ``n_hit``: words inside any occurrence of a window, a window being
       ``window`` consecutive words of an item or all words of a shorter one,
-    * ``passages``: per item the stretches covered by its windows, which an item that
-      repeats words may hold in pieces (``item_id``, ``start``, ``n_words``); the id is null for items without one.
+    * ``passages``: the longest stretches that stand word for word in an item
+      (``item_id``, ``start``, ``n_words``); the id is null for items without one.
 
-    Items without words match nothing; repeated items count once.
+    Items without words match nothing; repeated items count once.  Columns beside ``doc_id``
+    and ``text`` play no part.
     """
-    found = F.lit(None).cast(_FOUND)
-    for block in benchmark_blocks(items, block_bytes):
-        found = _search(Windows(block, window))(F.coalesce(text, F.lit("")).cast("binary"), found)
-    return found
-
-
-def _search(windows: Windows):
-    @F.arrow_udf(_FOUND)
-    def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for columns in batches:
-            for shard in in_slices([pa.RecordBatch.from_arrays(list(columns), ["text", "before"])], SHARD_ROWS):
-                texts, before = (column.to_pylist() for column in shard.columns)
-                yield pa.array(search_shard(texts, windows, before), _FOUND_ARROW)
-
-    return search
+    spark, run_dir = docs.sparkSession, new_run_dir(docs.sparkSession, "benchmark_passages")
+    key = F.sha2(whole_text().cast("binary"), 256).alias("text_key")
+    texts = docs.select(key, whole_text().cast("binary").alias("text"))
+    for number, block in enumerate(benchmark_blocks(items, block_bytes)):
+        matches = texts.mapInArrow(_search(Windows(block, window)), _MATCHES)
+        matches.dropDuplicates(["text_key"]).write.parquet(f"{run_dir}/block={number}")
+
+    found = spark.read.parquet(run_dir).groupBy("text_key").agg(F.flatten(F.collect_list("passages")).alias("passages"))
+    passages = F.coalesce("passages", F.array().cast("array<struct<item_id:string,start:int,n_words:int>>"))
+    # words covered so far and where the cover ends, over passages by start
+    spans = F.array_sort(F.transform(passages, lambda p: F.struct(p["start"].alias("a"), (p["start"] + p["n_words"]).alias("b"))))
+    covered = F.aggregate(
+        spans, F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("end")),
+        lambda so_far, s: F.struct(
+            (so_far["n"] + F.greatest(F.lit(0), s["b"] - F.greatest(s["a"], so_far["end"]))).alias("n"),
+            F.greatest(so_far["end"], s["b"]).alias("end"),
+        ),
+    )
+    return (
+        docs.select("doc_id", F.size(words(whole_text())).cast("long").alias("n_words"), key)
+        .join(found, "text_key", "left")
+        .select("doc_id", "n_words", covered["n"].alias("n_hit"), passages.alias("passages"))
+    )

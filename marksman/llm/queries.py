@@ -72,12 +72,11 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
-    items = _table(spark, tables_dir, "benchmark")
-    found = _table(spark, tables_dir, "documents").select("doc_id", benchmark_passages(F.col("text"), items).alias("found"))
-    item_ids = F.array_sort(F.array_compact(F.array_distinct(F.col("found.passages.item_id"))))
+    found = benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    item_ids = F.array_sort(F.array_compact(F.array_distinct(F.col("passages.item_id"))))
     return found.select(
-        "doc_id", "found.n_words", "found.n_hit", F.size(item_ids).cast("long").alias("n_items"),
-        _sha256(F.array_join(item_ids, ",")).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"),
+        "doc_id", "n_words", "n_hit", F.size(item_ids).cast("long").alias("n_items"),
+        _sha256(F.array_join(item_ids, ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 

@@ -4,6 +4,7 @@ odd ones included: null, empty, blank, repeated, hot and very long."""
 from __future__ import annotations
 
 import os
+import random
 import sys
 
 import pytest
@@ -82,19 +83,40 @@ def test_spdx_tags(spark, tag, label):
 def test_benchmark_passages(spark, docs, texts, block_bytes):
     items = [(1, PASSAGE), (2, "Short item"), (3, None), (4, ""), (5, PASSAGE), (None, "hot copy"), (6, "never there at all"), (1, "near copy of one text")]
     table = spark.createDataFrame(items, "item_id bigint, text string")
-    found = by_id(docs.select("doc_id", benchmark_passages(F.col("text"), table, 10, block_bytes).alias("f")))
+    found = by_id(benchmark_passages(docs, table, 10, block_bytes))
     for i, text in texts.items():
         n_words, n_hit, item_ids = plain.contamination(text, items)
-        passages = found[i]["f"]["passages"]
-        assert (found[i]["f"]["n_words"], found[i]["f"]["n_hit"]) == (n_words, n_hit)
+        passages = found[i]["passages"]
+        assert (found[i]["n_words"], found[i]["n_hit"]) == (n_words, n_hit)
         assert {p["item_id"] for p in passages} == {None if x is None else str(x) for x in item_ids}
     whole = next(i for i, t in texts.items() if t and t.startswith("before"))
-    assert {(p["item_id"], p["start"], p["n_words"]) for p in found[whole]["f"]["passages"]} == {("1", 1, 12), ("5", 1, 12)}
+    assert {(p["item_id"], p["start"], p["n_words"]) for p in found[whole]["passages"]} == {("1", 1, 12), ("5", 1, 12)}
+
+
+def test_passages_stand_in_their_item_word_for_word(spark):
+    pick = random.Random(11)
+    items = {str(i): [pick.choice("abc") for _ in range(pick.randrange(1, 25))] for i in range(12)}
+    own = [[pick.choice("abcd") if pick.random() < 0.1 else pick.choice("abc") for _ in range(200)] for _ in range(6)]
+    own += [items["3"] * 3, items["4"][::-1] + items["4"]]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(own)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id string, text string")
+    found = by_id(benchmark_passages(docs, table, 4))
+
+    def holds(item: list[str], part: list[str]) -> bool:
+        return any(item[i : i + len(part)] == part for i in range(len(item) - len(part) + 1))
+
+    for i, text in enumerate(own):
+        assert found[i]["n_hit"] == plain.contamination(" ".join(text), [(k, " ".join(w)) for k, w in items.items()], 4)[1]
+        assert found[i]["passages"]
+        for p in found[i]["passages"]:
+            end = p["start"] + p["n_words"]
+            assert holds(items[p["item_id"]], text[p["start"] : end])
+            assert end == len(text) or not holds(items[p["item_id"]], text[p["start"] : end + 1])
 
 
 def test_no_benchmark_items(spark, docs):
     none = spark.createDataFrame([], "item_id bigint, text string")
-    assert docs.where(benchmark_passages(F.col("text"), none)["n_hit"] > 0).isEmpty()
+    assert {r["n_hit"] for r in benchmark_passages(docs, none).collect()} == {0}
 
 
 @pytest.mark.parametrize("table_bytes", [1 << 27, 200])
