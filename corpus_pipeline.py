@@ -47,7 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a benchmark passage."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return docs.where(benchmark_passages(F.col("text"), items)["n_hit"] == 0)
+    return _without(docs, benchmark_passages(docs, items).where(F.col("n_hit") > 0))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
