@@ -8,6 +8,8 @@
 * ``broadcast_if_small`` broadcasts a side only after counting it against a
   row limit, and otherwise leaves the join to a shuffle (and adaptive
   execution's skew handling).
+* ``task_count`` says into how many tasks to deal rows that each task keeps in
+  memory, so that a task's memory does not grow with the table.
 * ``with_positions`` numbers rows 1..n in a global order without moving all
   rows into one task.
 """
@@ -23,6 +25,9 @@ from pyspark.sql import functions as F
 #: Broadcast sides above this many rows are joined by shuffle instead.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+#: Rows that one task may hold in a hash table.
+ROWS_PER_TASK = 1_000_000
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -62,6 +67,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def task_count(df: DataFrame) -> int:
+    """Number of tasks that hold ``ROWS_PER_TASK`` rows of ``df`` each.  Counts ``df``, which is cheap for stored tables."""
+    return df.count() // ROWS_PER_TASK + 1
+
+
 def with_positions(df: DataFrame, order: list[Column], name: str, work_dir: str) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order``.
 

@@ -1,10 +1,10 @@
 """Staging of delivered student records.
 
 A delivery repeats whole rows; rows with equal ``record_id`` are copies of one
-record, so every result here counts a record once.  Repeats are removed with a
-whole-row ``distinct`` (a hash aggregate with map-side partial aggregation;
-the near-unique ``record_id`` is among the keys, so there is no hot key).  Width checks run before the shuffle so
-rejected rows never travel.
+record, so every result here counts a record once.  Most ids come once: the ids
+alone are counted, and only rows of an id that comes again (or is missing) are
+shuffled whole and compared.  Width checks run before that shuffle, so rejected
+rows never travel.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksman.functions.text import normalized_label, over_width
+from marksman.operators.scale import fits_broadcast, materialize, new_run_dir, task_count
 
 #: The typed staging table: column name and Spark type, in table order.
 STAGING_COLUMNS: list[tuple[str, str]] = [
@@ -44,6 +45,9 @@ TEXT_COLUMNS = [name for name, kind in STAGING_COLUMNS if kind == "string"]
 #: Staging column widths in characters: gender is VARCHAR(10), other text VARCHAR(50).
 TEXT_WIDTHS = {name: (10 if name == "gender" else 50) for name in TEXT_COLUMNS}
 
+#: Up to so many repeated ids are broadcast to find their rows; beyond, all rows are shuffled by id.
+MAX_REPEATED_IDS = 2_000_000
+
 #: Record metadata carried next to the staging columns but not stored in staging.
 RECORD_METADATA = ["school_code", "exam_date", "loaded_at"]
 
@@ -82,10 +86,27 @@ def stage_records(
     accepted = records.where(~_too_long()).select(F.col("record_id").alias("student_id"), *columns)
     if by_id:
         return accepted.dropDuplicates(["student_id"])
-    # copies of a record are equal in every column, so a whole-row distinct keeps
-    # one per record_id; it runs as a hash aggregate, where keeping the first row
-    # per key would need a sort aggregate over all the text columns
-    return accepted.distinct()
+    return _without_copies(accepted, records)
+
+
+def _without_copies(accepted: DataFrame, records: DataFrame) -> DataFrame:
+    """The distinct rows of ``accepted``, which holds rows of ``records``.
+
+    Hashing whole rows takes memory and shuffle for every one of them, so only
+    those whose id is not unique among ``records`` are hashed.
+    """
+    tasks = task_count(records)
+    ids = records.select("record_id").repartition(tasks, "record_id").groupBy("record_id").agg(F.count(F.lit(1)).alias("n"))
+    again = ids.where((F.col("n") > 1) | F.col("record_id").isNull()).select("record_id")
+    again = materialize(again, new_run_dir(records.sparkSession, "repeated_ids"))
+    if again.isEmpty():
+        return accepted
+    if not fits_broadcast(again, MAX_REPEATED_IDS):
+        return accepted.repartition(tasks, "student_id").distinct()
+    same_id = F.col("student_id") == F.col("record_id")
+    once = accepted.where(F.col("student_id").isNotNull()).join(F.broadcast(again), same_id, "left_anti")
+    repeated = accepted.join(F.broadcast(again), same_id, "left").where(F.col("record_id").isNotNull() | F.col("student_id").isNull())
+    return once.unionByName(repeated.drop("record_id").distinct())
 
 
 def staging_table(records: DataFrame) -> DataFrame:
