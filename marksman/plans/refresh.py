@@ -40,7 +40,7 @@ from marksman.functions.dates import utc_date
 from marksman.functions.encode import ordinal_code
 from marksman.functions.numeric import rounded_mean
 from marksman.operators import cleaning, modelling, quality
-from marksman.operators.scale import broadcast_if_small, fits_broadcast, materialize, new_run_dir
+from marksman.operators.scale import broadcast_if_small, fits_broadcast, materialize, new_run_dir, task_count
 from marksman.operators.versions import commit, next_step, read_last, read_table
 from marksman.plans import warehouse as wh
 from marksman.sources import records as rec
@@ -156,17 +156,16 @@ def refresh_warehouse(spark: SparkSession, target: str, batch: DataFrame) -> Dat
     records = rec.conform_records(batch)
 
     # staging: drop ids staged before; only the batch's ids are looked up
-    staged_batch = materialize(rec.stage_records(records, keep=["school_code"]), f"{work}/staged_batch")
+    new_rows = rec.stage_records(records, keep=["school_code"])
     old_staging = read_table(spark, target, "staging")
-    if old_staging is None:
-        new_rows = staged_batch
-    else:
-        ids = staged_batch.select("student_id")
-        # the batch was written and counted, so its ids are broadcast only when
-        # small; the staged table is then read one column wide and never shuffled
-        ids = F.broadcast(ids) if fits_broadcast(staged_batch, 5_000_000) else ids
-        seen = old_staging.select("student_id").join(ids, "student_id", "left_semi")
-        new_rows = staged_batch.join(seen, "student_id", "left_anti")
+    if old_staging is not None:
+        ids = records.select(F.col("record_id").alias("student_id"))
+        # the staged table is read one column wide; the ids found are few unless a
+        # delivery is repeated, and once counted they reach the batch's rows by broadcast
+        ids = F.broadcast(ids) if fits_broadcast(ids, 5_000_000) else ids
+        seen = materialize(old_staging.select("student_id").join(ids, "student_id", "left_semi"), f"{work}/staged_before")
+        seen = broadcast_if_small(seen, rec.MAX_REPEATED_IDS)
+        new_rows = new_rows.join(seen, "student_id", "left_anti")
     new_rows = materialize(new_rows, step.folder(target, "staging"))
     rejected = rec.quarantine(records)
     old_rejected = read_table(spark, target, "staging_quarantine")
@@ -246,23 +245,43 @@ def refreshed_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     return {name: dimensions[name] if name in dimensions else read_table(spark, target, name) for name in wh.PUBLISHED}
 
 
-def _without_keys(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The tables without surrogate keys, those of the fact replaced by the attributes they stand for."""
+def _common_keys(rebuilt: DataFrame, refreshed: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """Per side and ``key`` of a dimension a number that members with equal attributes share (``_common``)."""
+    sides = rebuilt.withColumn("_side", F.lit(0)).unionByName(refreshed.withColumn("_side", F.lit(1)))
+    common = F.min(F.col(key) * 2 + F.col("_side")).over(Window.partitionBy(*attrs))
+    return sides.select("_side", key, common.alias("_common"))
+
+
+def _without_keys(rebuilt: dict[str, DataFrame], refreshed: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Both warehouses without surrogate keys.
+
+    Those of the facts give way to numbers that stand for the same attributes in
+    both, which are shorter than the attributes when whole facts are shuffled.
+    """
     keys = {table: (key, attrs) for _, attrs, key, table in wh.DIMENSIONS} | {"dim_student": ("student_dim_id", wh.PROFILE_ATTRS)}
-    fact = tables["fact_student_performance"]
+    facts = [tables["fact_student_performance"] for tables in (rebuilt, refreshed)]
     for table, (key, attrs) in keys.items():
-        named = tables[table].select(key, F.struct(*attrs).alias(table))
-        fact = fact.join(broadcast_if_small(named), key, "left").drop(key)
-    return {table: tables[table].drop(key) for table, (key, _) in keys.items()} | {"fact_student_performance": fact}
+        common = _common_keys(rebuilt[table], refreshed[table], key, attrs)
+        for side, fact in enumerate(facts):
+            named = common.where(F.col("_side") == side).select(key, F.col("_common").alias(table))
+            facts[side] = fact.join(broadcast_if_small(named), key, "left").drop(key)
+    return tuple(
+        {table: tables[table].drop(key) for table, (key, _) in keys.items()} | {"fact_student_performance": fact}
+        for tables, fact in zip((rebuilt, refreshed), facts)
+    )
 
 
 def compare_warehouses(rebuilt: dict[str, DataFrame], refreshed: dict[str, DataFrame]) -> DataFrame:
     """Per table the rows of each warehouse and those without an equal in the other
     (``missing_rows`` of the first, ``extra_rows`` of the second), equal rows paired one to one."""
     found = []
-    other = _without_keys(refreshed)
-    for name, rows in _without_keys(rebuilt).items():
-        sides = rows.withColumn("_side", F.lit(True)).unionByName(other[name].withColumn("_side", F.lit(False)))
+    tasks = task_count(rebuilt["fact_student_performance"]) + task_count(refreshed["fact_student_performance"])
+    first, second = _without_keys(rebuilt, refreshed)
+    for name, rows in first.items():
+        sides = rows.withColumn("_side", F.lit(True)).unionByName(second[name].withColumn("_side", F.lit(False)))
+        if name == "fact_student_performance":
+            # hardly two facts of one side are equal, so hashing them before the shuffle would only take memory
+            sides = sides.repartition(tasks, *rows.columns)
         counts = sides.groupBy(*rows.columns).agg(F.count_if("_side").alias("a"), F.count_if(~F.col("_side")).alias("b"))
         unpaired = [F.greatest(F.col(x) - F.col(y), F.lit(0)) for x, y in ("ab", "ba")]
         sums = zip(["rebuilt_rows", "refreshed_rows", "missing_rows", "extra_rows"], [F.col("a"), F.col("b"), *unpaired])

@@ -234,3 +234,17 @@ def test_compared_warehouses_pair_equal_rows_once(spark):
     assert tuple(same)[1:] == (3, 4, 1, 2)
     other = refresh.compare_warehouses(tables([1], "a"), tables([1], "b"))
     assert {tuple(r)[1:] for r in other.collect()} == {(1, 1, 1, 1)}
+
+
+def test_facts_are_dealt_out_before_they_are_compared(spark):
+    """Facts hardly repeat, so hashing them where they are read would only fill memory."""
+    keys = {table: (key, attrs) for _, attrs, key, table in warehouse.DIMENSIONS} | {"dim_student": ("student_dim_id", warehouse.PROFILE_ATTRS)}
+
+    def tables(first_key: int) -> dict:
+        out = {t: spark.range(first_key, first_key + 2).select(F.col("id").alias(key), *[F.nullif(F.col("id") - first_key, F.lit(0)).alias(a) for a in attrs]) for t, (key, attrs) in keys.items()}
+        fact = spark.createDataFrame([(1, 0), (2, 1), (3, None)], "student_id int, member int")
+        return out | {"fact_student_performance": fact.select("student_id", *[(F.col("member") + first_key).alias(key) for key, _ in keys.values()])}
+
+    compared = refresh.compare_warehouses(tables(1), tables(5)).where("table_name LIKE 'fact%'")
+    assert tuple(compared.first())[1:] == (3, 3, 0, 0)
+    assert "REPARTITION_BY_NUM" in compared._jdf.queryExecution().executedPlan().toString()
